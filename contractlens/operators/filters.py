@@ -90,7 +90,7 @@ def filter_min_total(df: DataFrame, key: str, value: str, minimum) -> DataFrame:
         return df
     totals = df.groupBy(key).agg(F.sum(value).alias("_key_total"))
     keep = totals.where(F.col("_key_total") >= F.lit(minimum)).select(key)
-    return df.join(keep, key, "left_semi")
+    return df.join(keep, key, "left_semi").select(*df.columns)
 
 
 def drop_zero_groups(df: DataFrame, key: str, period: str, value: str) -> DataFrame:
@@ -104,7 +104,7 @@ def drop_zero_groups(df: DataFrame, key: str, period: str, value: str) -> DataFr
     live_keys = filled.groupBy(key).agg(F.max(F.col(value) != 0).alias("_live")).where("_live").select(key)
     kept = filled.join(live_keys, key, "left_semi")
     live_periods = kept.groupBy(period).agg(F.max(F.col(value) != 0).alias("_live")).where("_live").select(period)
-    return kept.join(live_periods, period, "left_semi")
+    return kept.join(live_periods, period, "left_semi").select(*df.columns)
 
 
 def date_preset_ranges(as_of) -> list[tuple[str, dt.datetime, dt.datetime]]:

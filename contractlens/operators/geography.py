@@ -109,8 +109,13 @@ def typed_coordinates(coords: DataFrame) -> DataFrame:
 
 
 def country_geo(totals: DataFrame, coords: DataFrame) -> DataFrame:
-    """Country totals with capital and numeric coordinates; unusable rows drop out."""
-    points = bounded_broadcast(typed_coordinates(coords).withColumnRenamed(C, "_cc"))
-    joined = totals.join(points, F.col(C) == F.col("_cc"))
-    return joined.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        C, "capital", "latitude", "longitude", "total_value")
+    """Country totals with capital and numeric coordinates; unusable rows drop out.
+
+    A country listed more than once keeps one usable coordinate row (the
+    smallest by capital, latitude, longitude), so each country is one point.
+    """
+    usable = typed_coordinates(coords).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    points = usable.groupBy(F.col(C).alias("_cc")).agg(
+        F.min(F.struct("capital", "latitude", "longitude")).alias("_p")).select("_cc", "_p.*")
+    joined = totals.join(bounded_broadcast(points), F.col(C) == F.col("_cc"))
+    return joined.select(C, "capital", "latitude", "longitude", "total_value")
