@@ -69,7 +69,7 @@ def parse_number(text: Column | str, strict: bool = False, strip: str = "$,") ->
 
 def coerce(x: Column | str, dtype: str, default=None) -> Column:
     """Lenient cast: failures become NULL, or ``default`` when one is given."""
-    cast = F.try_cast(col_of(x), dtype) if hasattr(F, "try_cast") else col_of(x).try_cast(dtype)
+    cast = col_of(x).try_cast(dtype)
     return cast if default is None else F.coalesce(cast, F.lit(default).cast(dtype))
 
 

@@ -69,8 +69,11 @@ def outliers_iqr(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Values strictly outside the 1.5 IQR fences: (summary row, outlier rows)."""
     bounds = iqr_bounds(df, column).select(F.struct("*")).scalar()
     v = F.col(column).cast("double")
-    is_out = (v < bounds.getField("lower_bound")) | (v > bounds.getField("upper_bound"))
-    summary = df.agg(F.count_if(is_out).alias("outlier_count")).select(
+    # The fences are projected as columns first: an aggregate may not take the
+    # scalar subquery (its plan numbers partitions) as a direct argument.
+    fenced = df.select("*", bounds.getField("lower_bound").alias("_lo"), bounds.getField("upper_bound").alias("_hi"))
+    is_out = (v < F.col("_lo")) | (v > F.col("_hi"))
+    summary = fenced.agg(F.count_if(is_out).alias("outlier_count")).select(
         bounds.getField("total_values").alias("total_values"),
         bounds.getField("q25").alias("q25"), bounds.getField("q75").alias("q75"),
         bounds.getField("lower_bound").alias("lower_bound"), bounds.getField("upper_bound").alias("upper_bound"),
@@ -79,7 +82,7 @@ def outliers_iqr(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     total = F.col("total_values")
     summary = summary.withColumn(
         "outlier_percentage", F.when(total > 0, F.col("outlier_count") * 100.0 / total).otherwise(0.0))
-    return summary, df.where(F.coalesce(is_out, F.lit(False)))
+    return summary, fenced.where(F.coalesce(is_out, F.lit(False))).select(*df.columns)
 
 
 def outliers_zscore(df: DataFrame, column: str, threshold: float = 3.0) -> tuple[DataFrame, DataFrame]:
