@@ -176,11 +176,15 @@ def distinct_statuses(contract: DataFrame) -> DataFrame:
     return with_position(statuses, [F.col(S).asc_nulls_first()])
 
 
-def status_summary(records: DataFrame) -> DataFrame:
-    """Counts, value statistics, top manager and most common status of records."""
-    groups = records.groupBy(M, S).agg(
+def record_groups(records: DataFrame) -> DataFrame:
+    """Records collapsed per (manager, status): count, sum, min and max amount."""
+    return records.groupBy(M, S).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(A).alias("_sum"), F.min(A).alias("_min"), F.max(A).alias("_max")
     )
+
+
+def summary_of_groups(groups: DataFrame) -> DataFrame:
+    """``status_summary`` from records already collapsed by ``record_groups``."""
     per_manager = groups.where(F.col(M).isNotNull()).groupBy(M).agg(F.sum("_sum").alias("_msum"))
     top = per_manager.orderBy(F.col("_msum").desc(), F.col(M).asc()).limit(1)
     top_struct = top.select(F.struct(F.col(M).alias("id"), F.col("_msum").alias("value"))).scalar()
@@ -202,33 +206,80 @@ def status_summary(records: DataFrame) -> DataFrame:
     )
 
 
-def filter_funnel(records: DataFrame, lo, hi, statuses: Sequence[str] | None) -> DataFrame:
-    """Row counts before filtering, after the amount filter and after the status filter.
+def status_summary(records: DataFrame) -> DataFrame:
+    """Counts, value statistics, top manager and most common status of records."""
+    return summary_of_groups(record_groups(records))
 
-    One pass: records are first collapsed per (manager, status, in-range flag),
-    then every figure is a conditional sum over that small table.
-    """
-    in_range = F.col(A).isNotNull()
+
+def _amount_in_range(lo, hi):
+    cond = F.col(A).isNotNull()
     if lo is not None:
-        in_range = in_range & (F.col(A) >= F.lit(lo))
+        cond = cond & (F.col(A) >= F.lit(lo))
     if hi is not None:
-        in_range = in_range & (F.col(A) <= F.lit(hi))
-    flagged = records.groupBy(M, S, in_range.alias("_in")).agg(F.count(F.lit(1)).alias("_n"))
+        cond = cond & (F.col(A) <= F.lit(hi))
+    return cond
+
+
+def _status_chosen(statuses: Sequence[str] | None):
     if statuses is None:
-        status_ok = F.lit(True)
-    else:
-        chosen = list(dict.fromkeys(statuses))
-        status_ok = F.col(S).isin(chosen) if chosen else F.lit(False)
-    final = F.col("_in") & F.coalesce(status_ok, F.lit(False))
-    return flagged.agg(
+        return F.lit(True)
+    chosen = list(dict.fromkeys(statuses))
+    return F.coalesce(F.col(S).isin(chosen), F.lit(False)) if chosen else F.lit(False)
+
+
+def flagged_groups(records: DataFrame, lo, hi, statuses: Sequence[str] | None) -> DataFrame:
+    """Records collapsed per (manager, status, amount-in-range, status-chosen).
+
+    Every figure of the status analysis (funnel counts, totals, summary)
+    derives from this small table, so the records are scanned once.
+    """
+    return records.groupBy(M, S, _amount_in_range(lo, hi).alias("_in"), _status_chosen(statuses).alias("_ok")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(A).alias("_sum"), F.min(A).alias("_min"), F.max(A).alias("_max")
+    )
+
+
+def funnel_of_groups(flagged: DataFrame) -> DataFrame:
+    """``filter_funnel`` from ``flagged_groups``."""
+    final = F.col("_in") & F.col("_ok")
+    per_group = flagged.groupBy(M, S).agg(
+        F.sum("_n").alias("_n"),
+        F.sum(F.when(F.col("_in"), F.col("_n"))).alias("_n_in"),
+        F.sum(F.when(final, F.col("_n"))).alias("_n_final"),
+    )
+    return per_group.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("raw_count"),
-        F.coalesce(F.sum(F.when(F.col("_in"), F.col("_n"))), F.lit(0)).cast("long").alias("after_amount_count"),
-        F.coalesce(F.sum(F.when(final, F.col("_n"))), F.lit(0)).cast("long").alias("after_status_count"),
-        F.count_if(final).cast("long").alias("group_count"),
-        F.sort_array(F.collect_set(F.when(F.col("_in"), F.col(S)))).alias("available_statuses"),
+        F.coalesce(F.sum("_n_in"), F.lit(0)).cast("long").alias("after_amount_count"),
+        F.coalesce(F.sum("_n_final"), F.lit(0)).cast("long").alias("after_status_count"),
+        F.count_if(F.col("_n_final") > 0).cast("long").alias("group_count"),
+        F.sort_array(F.collect_set(F.when(F.col("_n_in") > 0, F.col(S)))).alias("available_statuses"),
     )
 
 
+def filter_funnel(records: DataFrame, lo, hi, statuses: Sequence[str] | None) -> DataFrame:
+    """Row counts before filtering, after the amount filter and after the status filter.
+
+    Records are first collapsed per (manager, status, flags); every figure is
+    then a conditional sum over that small table.
+    """
+    return funnel_of_groups(flagged_groups(records, lo, hi, statuses))
+
+
+def final_groups(flagged: DataFrame) -> DataFrame:
+    """Per (manager, status) groups of the records that pass both filters."""
+    return flagged.where(F.col("_in") & F.col("_ok")).groupBy(M, S).agg(
+        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"), F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+
+
+def named_totals(groups: DataFrame, employee: DataFrame) -> DataFrame:
+    """Per (manager, status) count and value with the manager's name; NULL status dropped."""
+    totals = groups.where(F.col(S).isNotNull()).select(
+        M, S, F.col("_n").cast("long").alias("contract_count"), F.col("_sum").cast(SUM_AMOUNT).alias("total_value"))
+    names = employee.select(F.col("e_empkey").alias(M), "e_name")
+    # One row per group meets the employee table, so the name lookup is cheap.
+    return totals.join(names, M, "left").select(
+        M, display_name("e_name", M).alias("manager_name"), S, "contract_count", "total_value")
+
+
 def status_distribution(totals: DataFrame) -> DataFrame:
     """Per status: total, share of the grand total and managers with value in it."""
     grand = totals.select(F.sum("total_value")).scalar()
@@ -322,15 +373,3 @@ def status_records(contract: DataFrame, employee: DataFrame, managers, lo=None,
     if statuses is not None:
         rec = filter_members(rec, S, statuses)
     return rec
-
-
-def status_group_totals(records: DataFrame, employee: DataFrame) -> DataFrame:
-    """Per (manager, status) of the records, NULL status dropped, with the manager's name."""
-    groups = records.where(F.col(S).isNotNull()).groupBy(M, S).agg(
-        F.count(F.lit(1)).alias("contract_count"), F.sum(A).cast(SUM_AMOUNT).alias("total_value")
-    )
-    names = employee.select(F.col("e_empkey").alias(M), "e_name")
-    # One row per group meets the employee table, so the name lookup is cheap.
-    return groups.join(names, M, "left").select(
-        M, display_name("e_name", M).alias("manager_name"), S, "contract_count", "total_value"
-    )

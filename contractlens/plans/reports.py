@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+
 from contractlens.operators import customers as cu
 from contractlens.operators import geography as geo
 from contractlens.operators import reshape, trends
@@ -23,12 +25,14 @@ from contractlens.operators.filters import drop_zero_groups, filter_min_total
 def status_report(contract: DataFrame, employee: DataFrame,
                   managers: Sequence[str] | DataFrame | None = None,
                   statuses: Sequence[str] | None = None,
-                  amounts: tuple | None = None, top_n: int = 15) -> dict[str, DataFrame]:
+                  amounts: tuple | None = None, top_n: int = 15,
+                  persist: bool = True) -> dict[str, DataFrame]:
     """Status analysis: records of chosen managers, amount filter, status filter, totals.
 
     ``managers`` defaults to the 20 most active known managers; ``statuses``
     ``None`` means no status filter; ``amounts`` is an inclusive ``(lo, hi)``
-    with ``lo < hi``.
+    with ``lo < hi``.  The selected contracts are scanned once into a small
+    (manager, status, filter flags) aggregate that every output reads.
     """
     lo, hi = amounts if amounts is not None else (None, None)
     if lo is not None and hi is not None:
@@ -36,23 +40,37 @@ def status_report(contract: DataFrame, employee: DataFrame,
     if managers is None:
         managers = st.top_managers(contract, employee, 20).select("co_contractmanager")
     selected = st.status_records(contract, employee, managers)
-    records = st.status_records(contract, employee, managers, lo, hi, statuses)
-    totals = st.status_group_totals(records, employee)
+    flagged = _keep(st.flagged_groups(selected, lo, hi, statuses), persist)
+    groups = st.final_groups(flagged)
+    totals = st.named_totals(groups, employee)
     cells = totals.select("co_contractmanager", "co_status", "total_value")
     return {
         "totals": totals,
-        "summary": st.status_summary(records),
-        "funnel": st.filter_funnel(selected, lo, hi, statuses),
+        "summary": st.summary_of_groups(groups),
+        "funnel": st.funnel_of_groups(flagged),
         "matrix": reshape.status_pivot(cells),
         "shares": st.status_distribution(cells),
         "ranking": st.manager_performance(cells, top_n),
     }
 
 
+def _keep(df: DataFrame, persist: bool) -> DataFrame:
+    # The shared aggregates are small (groups, not contracts); keeping them
+    # spares every output a rescan of the contracts.
+    return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
+
+
+def release(report: dict[str, DataFrame]) -> None:
+    """Drop the cached aggregates a report holds."""
+    for df in report.values():
+        if df.is_cached:
+            df.unpersist()
+
+
 def customer_report(contract: DataFrame, customer: DataFrame,
                     customers: Sequence[str] | DataFrame | None = None,
                     years: tuple[int, int] | None = None, minimum=0, top_n: int = 20,
-                    as_of=None, year_mode: str = "calendar") -> dict[str, DataFrame]:
+                    as_of=None, year_mode: str = "calendar", persist: bool = True) -> dict[str, DataFrame]:
     """Customer analysis over customer-name x year values.
 
     Only the matrix is cut to the top names; every other output reads all of
@@ -61,7 +79,7 @@ def customer_report(contract: DataFrame, customer: DataFrame,
     if years is not None:
         require(years[0] <= years[1], f"year range {years[0]}..{years[1]} is reversed")
     cy = cu.customer_year_value(contract, customer, customers, years, as_of, year_mode)
-    cy = filter_min_total(cy, "c_name", "total_contract_value", minimum)
+    cy = _keep(filter_min_total(cy, "c_name", "total_contract_value", minimum), persist)
     nonzero = drop_zero_groups(cy, "c_name", "contract_year", "total_contract_value")
     top = cu.top_customers(nonzero, top_n)
     lifecycle = cu.customer_lifecycle(cy)
@@ -85,11 +103,11 @@ def country_report(contract: DataFrame, customer: DataFrame, country: DataFrame,
                    coords: DataFrame, regions: DataFrame,
                    customers: Sequence[str] | DataFrame | None = None,
                    years: tuple[int, int] | None = None, top_n: int = 15,
-                   as_of=None, year_mode: str = "calendar") -> dict[str, DataFrame]:
+                   as_of=None, year_mode: str = "calendar", persist: bool = True) -> dict[str, DataFrame]:
     """Country analysis over country x year values."""
     if years is not None:
         require(years[0] <= years[1], f"year range {years[0]}..{years[1]} is reversed")
-    ny = geo.country_year_value(contract, customer, country, customers, years, as_of, year_mode)
+    ny = _keep(geo.country_year_value(contract, customer, country, customers, years, as_of, year_mode), persist)
     growth = trends.country_growth(ny)
     ranked = geo.top_countries(ny, top_n)
     region_years = geo.region_year_value(ny, regions)
