@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from contractlens.functions.expressions import parse_number
 from contractlens.sources.schemas import COUNTRY_COORDS
@@ -37,10 +38,20 @@ def csv_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Quoted empty fields are read as this marker and turned back into "" afterwards;
+# unquoted empty fields are NULL.  Spark would otherwise read both as NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files written by ``csv_sink`` with a declared schema."""
-    options = dict(CSV_OPTIONS, emptyValue="", mode="FAILFAST")
-    return spark.read.schema(schema).options(**options).csv(path)
+    options = dict(CSV_OPTIONS, emptyValue=_EMPTY_MARK, mode="FAILFAST")
+    raw = spark.read.schema(schema).options(**options).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def json_sink(df: DataFrame, path: str) -> None:
