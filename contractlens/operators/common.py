@@ -66,3 +66,34 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def require(condition: bool, message: str) -> None:
     if not condition:
         raise ValueError(message)
+
+
+# Keys holding more than this share of a join's rows count as hot.  At most
+# 1 / HOT_KEY_SHARE keys can exceed it, which bounds what is broadcast.
+HOT_KEY_SHARE = 0.001
+
+
+def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                    how: str = "left", hot_share: float = HOT_KEY_SHARE,
+                    broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a large table to a keyed dimension without funnelling hot keys through one task.
+
+    The dimension is broadcast whole when a count shows it is small.  Otherwise
+    the keys holding more than ``hot_share`` of the large side's rows are found
+    with one aggregate (partial aggregation makes it cheap); their dimension
+    rows, at most ``1 / hot_share`` of them, are broadcast to the hot rows,
+    and only the remaining rows take a shuffle join.  ``small_key`` must be
+    unique in ``small``.
+    """
+    if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+    counts = big.groupBy(big_key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = big.select(F.count(F.lit(1))).scalar()
+    hot_keys = counts.where(F.col("_rows") > total * F.lit(hot_share)).select(F.col(big_key).alias("_hot"))
+    hot_keys = F.broadcast(hot_keys.limit(int(1 / hot_share) + 1))
+    hot_rows = big.join(hot_keys, big[big_key] == hot_keys["_hot"], "left_semi")
+    cold_rows = big.join(hot_keys, big[big_key] == hot_keys["_hot"], "left_anti")
+    hot_dim = F.broadcast(small.join(hot_keys, small[small_key] == hot_keys["_hot"], "left_semi"))
+    joined_hot = hot_rows.join(hot_dim, hot_rows[big_key] == hot_dim[small_key], how)
+    joined_cold = cold_rows.join(small, cold_rows[big_key] == small[small_key], how)
+    return joined_hot.unionByName(joined_cold)

@@ -69,7 +69,10 @@ def customer_year_value(contract: DataFrame, customer: DataFrame,
 
 
 def _named_customers_with_positive(contract: DataFrame, customer: DataFrame) -> DataFrame:
-    positive_keys = positive_contracts(contract).select(F.col("co_custkey").alias("_k")).where("_k IS NOT NULL")
+    # Distinct first: a hot customer key collapses on the map side instead of
+    # sending all its contracts to one reducer of the semi-join.
+    positive_keys = (positive_contracts(contract).select(F.col("co_custkey").alias("_k"))
+                     .where("_k IS NOT NULL").distinct())
     named = customer.where(F.col(N) != "").select("c_custkey", N)
     return named.join(positive_keys, named["c_custkey"] == positive_keys["_k"], "left_semi")
 

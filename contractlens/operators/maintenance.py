@@ -82,29 +82,31 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(contract: DataFrame, latest: DataFrame, as_of) -> DataFrame:
-    """Apply one change per id to the contract rows; see ``contract_upsert``."""
+    """Apply one change per id to the contract rows; see ``contract_upsert``.
+
+    One full outer join on the id does all of it: matched rows are updated or
+    deleted, unmatched contract rows pass, and unmatched upserts become new
+    rows.  Rows with a NULL id never match and are kept apart from the join.
+    """
     stamp = ntz(as_of)
     change = latest.select(F.col(ID).alias("_cid"), F.col("op").alias("_op"),
                            *[F.col(c).alias(f"_new_{c}") for c in CONTRACT_BUSINESS_COLUMNS])
-    keyed = contract.where(F.col(ID).isNotNull())
-    joined = keyed.join(change, keyed[ID] == change["_cid"], "left").where(
-        F.col("_op").isNull() | (F.col("_op") != "delete"))
-    upsert = F.col("_op") == "upsert"
+    keyed = contract.where(F.col(ID).isNotNull()).withColumn("_present", F.lit(True))
+    joined = keyed.join(change, keyed[ID] == change["_cid"], "full_outer").where(
+        F.coalesce(F.col("_op"), F.lit("")) != "delete")
+    present = F.coalesce(F.col("_present"), F.lit(False))
+    upsert = F.coalesce(F.col("_op") == "upsert", F.lit(False))
     differs = F.lit(False)
     for c in CONTRACT_BUSINESS_COLUMNS:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_new_{c}"))
-    updated = joined.select(
-        ID,
+    merged = joined.select(
+        F.coalesce(F.col(ID), F.col("_cid")).alias(ID),
         *[F.when(upsert, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in CONTRACT_BUSINESS_COLUMNS],
-        "created_at",
-        F.when(upsert & differs, stamp).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(present, F.col("created_at")).otherwise(stamp).alias("created_at"),
+        F.when(~present | (upsert & differs), stamp).otherwise(F.col("updated_at")).alias("updated_at"),
     )
-    known_ids = keyed.select(F.col(ID).alias("_kid")).distinct()
-    new_rows = latest.where(F.col("op") == "upsert").join(
-        known_ids, latest[ID] == known_ids["_kid"], "left_anti"
-    ).select(ID, *CONTRACT_BUSINESS_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at"))
     untouched = contract.where(F.col(ID).isNull())
-    return updated.unionByName(new_rows).unionByName(untouched).select(*CONTRACT_COLUMNS)
+    return merged.unionByName(untouched).select(*CONTRACT_COLUMNS)
 
 
 def contract_upsert(contract: DataFrame, changes: DataFrame, as_of) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.functions.expressions import display_name, ratio
-from contractlens.operators.common import bounded_broadcast, filter_members, no_rows, require
+from contractlens.operators.common import filter_members, no_rows, require, skew_split_join
 from contractlens.operators.filters import filter_amount_range, positive_contracts
 from contractlens.operators.ordering import exact_quantiles, with_position
 from contractlens.sources.schemas import AMOUNT, SUM_AMOUNT
@@ -95,12 +95,10 @@ def contract_records(contract: DataFrame, employee: DataFrame,
     rec = positive_contracts(contract).where(F.col(M).isNotNull())
     rec = filter_members(rec, M, managers)
     names = employee.select(F.col("e_empkey").alias("_emp"), "e_name")
-    # The employee table grows with the portfolio; it is broadcast only when a
-    # count shows it is small, otherwise adaptive skew handling splits the
-    # partitions of the busiest managers.
-    names = bounded_broadcast(names)
+    # Every contract row needs its manager's name, so this join sees raw rows:
+    # the busiest managers are split off and served from a bounded broadcast.
     return (
-        rec.join(names, rec[M] == names["_emp"], "left")
+        skew_split_join(rec, names, M, "_emp", "left")
         .select("co_contractid", M, display_name("e_name", M).alias("manager_name"), S, A)
     )
 

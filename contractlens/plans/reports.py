@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contractlens.operators import customers as cu
 from contractlens.operators import geography as geo
@@ -38,7 +39,8 @@ def status_report(contract: DataFrame, employee: DataFrame,
     if lo is not None and hi is not None:
         require(lo < hi, f"amount range [{lo}, {hi}] is empty")
     if managers is None:
-        managers = st.top_managers(contract, employee, 20).select("co_contractmanager")
+        # At most 20 ids: a bounded broadcast into the contract scan.
+        managers = F.broadcast(st.top_managers(contract, employee, 20).select("co_contractmanager"))
     selected = st.status_records(contract, employee, managers)
     flagged = _keep(st.flagged_groups(selected, lo, hi, statuses), persist)
     groups = st.final_groups(flagged)

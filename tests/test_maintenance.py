@@ -158,3 +158,13 @@ def test_positions_survive_wide_rows(spark):
     pos = with_position(df, [F.col("k")], partitions=4).collect()
     assert sorted(r.position for r in pos) == list(range(1, 501))
     assert all(r.position == int(r.k[1:]) + 1 for r in pos)
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from contractlens.operators.common import skew_split_join
+    rows = [("hot", i) for i in range(900)] + [(f"k{i % 40}", i) for i in range(100)] + [("none", 1)]
+    big = spark.createDataFrame(rows, "k string, v int")
+    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(30)], "key string, name string")
+    split = skew_split_join(big, small, "k", "key", "left", hot_share=0.05, broadcast_rows=0)
+    plain = big.join(small, big["k"] == small["key"], "left")
+    assert_rows_equal(rows_of_spark(split.select("k", "v", "name")), rows_of_spark(plain.select("k", "v", "name")))
