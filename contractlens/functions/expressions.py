@@ -215,3 +215,14 @@ def bucket_label(x: Column | str, bounds: list[tuple[float | None, float | None,
             cond = cond & (v <= hi)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
+
+
+def compact_number(x: Column | str, decimals: int = 1) -> Column:
+    """``1.2B``, ``3.4M``, ``5.6K`` at a chosen precision; smaller values as they are."""
+    v = col_of(x).cast("double")
+    return (
+        F.when(v >= 1e9, F.concat(_plain(v / 1e9, decimals), F.lit("B")))
+        .when(v >= 1e6, F.concat(_plain(v / 1e6, decimals), F.lit("M")))
+        .when(v >= 1e3, F.concat(_plain(v / 1e3, decimals), F.lit("K")))
+        .when(v.isNotNull(), _plain(v, decimals))
+    )

@@ -188,3 +188,8 @@ def customer_summary(cy: DataFrame) -> DataFrame:
         top_struct.getField("value").cast(SUM_OF_SUMS).alias("top_customer_value"),
         names_struct.getField("longevity").alias("avg_customer_longevity"),
     )
+
+
+def customer_contracts(contract: DataFrame, customer: DataFrame) -> DataFrame:
+    """Contracts joined to every customer row with their key (inner join)."""
+    return contract.join(customer, contract["co_custkey"] == customer["c_custkey"])

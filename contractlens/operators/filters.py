@@ -123,3 +123,21 @@ def date_preset_ranges(as_of) -> list[tuple[str, dt.datetime, dt.datetime]]:
 def window_total(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Per-key total as a column (for small, already aggregated inputs)."""
     return df.withColumn(name, F.sum(value).over(Window.partitionBy(key)))
+
+
+def filter_date_preset(df: DataFrame, column: str, preset: str, as_of) -> DataFrame:
+    """Rows whose ``column`` falls in a named date preset relative to ``as_of``."""
+    ranges = {label: (lo, hi) for label, lo, hi in date_preset_ranges(as_of)}
+    require(preset in ranges, f"unknown date preset {preset!r}; expected one of {sorted(ranges)}")
+    lo, hi = ranges[preset]
+    return filter_signed_between(df, lo, hi, column)
+
+
+def filter_amount_preset(contract: DataFrame, preset: str) -> DataFrame:
+    """Positive contracts within one of the amount presets (low, medium, high, all)."""
+    from contractlens.operators.status import amount_presets
+    bounds = amount_presets(contract).where(F.col("preset") == preset).select(
+        F.struct("lower_bound", "upper_bound")).scalar()
+    amount = F.col("co_amount")
+    return positive_contracts(contract).where(
+        (amount >= bounds.getField("lower_bound")) & (amount <= bounds.getField("upper_bound")))

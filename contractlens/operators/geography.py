@@ -119,3 +119,11 @@ def country_geo(totals: DataFrame, coords: DataFrame) -> DataFrame:
         F.min(F.struct("capital", "latitude", "longitude")).alias("_p")).select("_cc", "_p.*")
     joined = totals.join(bounded_broadcast(points), F.col(C) == F.col("_cc"))
     return joined.select(C, "capital", "latitude", "longitude", "total_value")
+
+
+def country_contracts(contract: DataFrame, customer: DataFrame, country: DataFrame) -> DataFrame:
+    """Contracts joined to their customers and the customers' countries (inner joins)."""
+    from contractlens.operators.customers import customer_contracts
+    nations = bounded_broadcast(country)
+    joined = customer_contracts(contract, customer)
+    return joined.join(nations, joined["c_nationkey"] == nations["n_nationkey"])

@@ -132,3 +132,11 @@ def manager_labels(stats: DataFrame, as_of) -> DataFrame:
         X.percent_label(v * 100.0 / grand).alias("share_label"),
         X.duration_label(X.seconds_between("last_contract_date", ntz(as_of))).alias("idle_label"),
     )
+
+
+def top_managers_among(stats: DataFrame, among: Sequence[str] | DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` largest managers by total value within a given subset of ids."""
+    chosen = known_statistics(filter_members(stats, M, among))
+    order = [F.col("total_value").desc(), F.col(M).asc()]
+    top = chosen.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), M, "total_value")

@@ -46,3 +46,35 @@ def multiset_diff(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = No
         F.when(F.col("_na") > F.col("_nb"), F.lit("only_a")).otherwise(F.lit("only_b")).alias(side),
         *cols, F.abs(F.col("_na") - F.col("_nb")).alias("_copies"))
     return surplus.select(side, *cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+
+
+def table_diff(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cell-level differences of two tables aligned on ``keys``.
+
+    One row per differing cell: the key values, the column name and both
+    values as text; a key present on one side only is reported with
+    ``column_name`` NULL.  Equal tables give no rows.  Keys should be unique
+    on each side.
+    """
+    keys = list(keys)
+    shared = [c for c in a.columns if c in b.columns and c not in keys]
+    left = a.select(*[F.col(k).alias(f"_ka_{k}") for k in keys], F.lit(True).alias("_in_a"),
+                    *[F.col(c).alias(f"_a_{c}") for c in shared])
+    right = b.select(*[F.col(k).alias(f"_kb_{k}") for k in keys], F.lit(True).alias("_in_b"),
+                     *[F.col(c).alias(f"_b_{c}") for c in shared])
+    on = [F.col(f"_ka_{k}").eqNullSafe(F.col(f"_kb_{k}")) for k in keys]
+    joined = left.join(right, on, "full_outer").select(
+        *[F.coalesce(F.col(f"_ka_{k}"), F.col(f"_kb_{k}")).alias(k) for k in keys], "_in_a", "_in_b",
+        *[f"_a_{c}" for c in shared], *[f"_b_{c}" for c in shared])
+    both = F.col("_in_a").isNotNull() & F.col("_in_b").isNotNull()
+    cells = F.array(*[
+        F.when(~F.col(f"_a_{c}").eqNullSafe(F.col(f"_b_{c}")),
+               F.struct(F.lit(c).alias("column_name"), F.col(f"_a_{c}").cast("string").alias("value_a"),
+                        F.col(f"_b_{c}").cast("string").alias("value_b")))
+        for c in shared
+    ]) if shared else F.array().cast("array<struct<column_name:string,value_a:string,value_b:string>>")
+    missing = F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
+                               F.when(F.col("_in_a").isNotNull(), F.lit("present")).alias("value_a"),
+                               F.when(F.col("_in_b").isNotNull(), F.lit("present")).alias("value_b")))
+    found = F.when(both, F.filter(cells, lambda x: x.isNotNull())).otherwise(missing)
+    return joined.select(*keys, F.explode(found).alias("_d")).select(*keys, "_d.*")

@@ -106,3 +106,31 @@ def approx_distinct_counts(contract: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("co_custkey", rsd).alias("approx_customers"),
         F.approx_count_distinct("co_status", rsd).alias("approx_statuses"),
     )
+
+
+# Grouped statistics by name: the value column's aggregate for each name.
+AGGREGATE_FUNCTIONS = {
+    "sum": lambda c: F.sum(c),
+    "mean": lambda c: F.avg(F.col(c).cast("double")),
+    "min": lambda c: F.min(c),
+    "max": lambda c: F.max(c),
+    "count": lambda c: F.count(c),
+    "size": lambda c: F.count(F.lit(1)),
+    "nunique": lambda c: F.count_distinct(c),
+    "std": lambda c: F.stddev_samp(F.col(c).cast("double")),
+    "var": lambda c: F.var_samp(F.col(c).cast("double")),
+}
+
+
+def aggregate_by_name(df: DataFrame, keys: Sequence[str], value: str, func: str = "sum") -> DataFrame:
+    """One named statistic of ``value`` per group (sum, mean, min, max, count, size,
+    nunique, median, std or var); rows with a NULL key are dropped."""
+    keys = list(keys)
+    rows = df
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    if func == "median":
+        return exact_quantiles(rows, value, {value: 0.5}, keys)
+    if func not in AGGREGATE_FUNCTIONS:
+        raise ValueError(f"unknown aggregate {func!r}")
+    return rows.groupBy(*keys).agg(AGGREGATE_FUNCTIONS[func](value).alias(value))

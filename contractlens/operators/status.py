@@ -371,3 +371,9 @@ def status_records(contract: DataFrame, employee: DataFrame, managers, lo=None,
     if statuses is not None:
         rec = filter_members(rec, S, statuses)
     return rec
+
+
+def known_manager_contracts(contract: DataFrame, employee: DataFrame) -> DataFrame:
+    """Contracts whose manager is an employee (the employee key is unique, so a semi-join)."""
+    keys = employee.select(F.col("e_empkey").alias("_emp"))
+    return contract.join(keys, contract[M] == keys["_emp"], "left_semi")
