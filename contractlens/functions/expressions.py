@@ -74,7 +74,7 @@ def coerce(x: Column | str, dtype: str, default=None) -> Column:
 
 
 def _weekdays_before(days_from_monday: Column) -> Column:
-    # Monday-to-Friday days among the first ``days_from_monday`` days from the reference Monday.
+    # Monday-to-Friday days among the first ``days_from_monday`` days counted from that Monday.
     d = days_from_monday
     return F.floor(d / F.lit(7)) * 5 + F.least(F.pmod(d, F.lit(7)), F.lit(5))
 

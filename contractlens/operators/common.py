@@ -97,3 +97,26 @@ def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: s
     joined_hot = hot_rows.join(hot_dim, hot_rows[big_key] == hot_dim[small_key], how)
     joined_cold = cold_rows.join(small, cold_rows[big_key] == small[small_key], how)
     return joined_hot.unionByName(joined_cold)
+
+
+def keep_keys(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` occurs in ``keys[key]``.
+
+    Written as an inner join with the distinct keys rather than a semi-join:
+    Catalyst pushes a semi-join below an aggregate on its key, which would
+    probe every raw row instead of one row per group.
+    """
+    distinct = keys.select(F.col(key).alias("_keep")).where(F.col("_keep").isNotNull()).distinct()
+    return df.join(distinct, df[column] == distinct["_keep"]).drop("_keep")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and read it from there.
+
+    For small aggregates that several branches of one plan read: a reliable
+    checkpoint survives executor loss and cuts the lineage, so the raw scan
+    behind the aggregate runs once.
+    """
+    from contractlens.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

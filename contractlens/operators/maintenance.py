@@ -236,7 +236,7 @@ def refresh_summaries(contract: DataFrame, employee: DataFrame, store: str,
     base.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(base_path)
     stored = spark.read.parquet(base_path).where(F.col("version") == version).drop("version")
     derived = {
-        "top_managers": st._activity_ranking(stored, employee, top_n),
+        "top_managers": st._activity_ranking(st._per_manager(stored), employee, top_n),
         "manager_directory": manager_directory(employee),
         "manager_name_map": manager_name_map(employee),
         "contract_summary": summary_from_base(stored),

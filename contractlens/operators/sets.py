@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contractlens.operators.common import keep_keys
+
 
 def key_set_union(a: DataFrame, b: DataFrame, name: str = "manager_id",
                   a_flag: str = "in_contracts", b_flag: str = "in_employees") -> DataFrame:
@@ -27,8 +29,7 @@ def key_set_union(a: DataFrame, b: DataFrame, name: str = "manager_id",
 def key_set_intersect(a: DataFrame, b: DataFrame, name: str = "manager_id") -> DataFrame:
     """Distinct keys of ``a`` that also occur in ``b``."""
     left = a.select(F.col(a.columns[0]).alias(name)).where(F.col(name).isNotNull()).distinct()
-    right = b.select(F.col(b.columns[0]).alias("_other"))
-    return left.join(right, left[name] == right["_other"], "left_semi")
+    return keep_keys(left, name, b, b.columns[0])
 
 
 def multiset_diff(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None,

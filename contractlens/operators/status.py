@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.functions.expressions import display_name, ratio
-from contractlens.operators.common import filter_members, no_rows, require, skew_split_join
+from contractlens.operators.common import filter_members, keep_keys, materialize, no_rows, require, skew_split_join
 from contractlens.operators.filters import filter_amount_range, positive_contracts
 from contractlens.operators.ordering import exact_quantiles, with_position
 from contractlens.sources.schemas import AMOUNT, SUM_AMOUNT
@@ -36,16 +36,18 @@ def manager_status_totals(contract: DataFrame) -> DataFrame:
     return manager_status_base(contract.where(F.col(M).isNotNull() & F.col(S).isNotNull()))
 
 
-def _activity_ranking(base: DataFrame, employee: DataFrame, n: int) -> DataFrame:
-    per_manager = (
+def _per_manager(base: DataFrame) -> DataFrame:
+    return (
         base.where(F.col(M).isNotNull())
         .groupBy(M)
         .agg(F.sum("contract_count").alias("contract_count"),
              F.sum("total_value").cast(SUM_AMOUNT).alias("total_value"))
     )
-    known = employee.select(F.col("e_empkey").alias("_emp")).where(F.col("_emp").isNotNull())
-    # Aggregate first, then keep known managers: the semi-join sees one row per manager.
-    scored = per_manager.join(known, per_manager[M] == known["_emp"], "left_semi")
+
+
+def _activity_ranking(per_manager: DataFrame, employee: DataFrame, n: int) -> DataFrame:
+    # Aggregate first, then keep known managers: the join sees one row per manager.
+    scored = keep_keys(per_manager, M, employee, "e_empkey")
     # 3,000,000 x count + 7 x sum orders exactly as 0.3 x count + 0.7 x sum / 1e6.
     exact_key = F.col("contract_count").cast("decimal(38,0)") * F.lit(3_000_000) + F.col("total_value") * F.lit(7)
     score = F.lit(0.3) * F.col("contract_count") + F.lit(0.7) * F.col("total_value").cast("double") / F.lit(1e6)
@@ -59,7 +61,12 @@ def _activity_ranking(base: DataFrame, employee: DataFrame, n: int) -> DataFrame
 
 def top_managers(contract: DataFrame, employee: DataFrame, n: int = 20) -> DataFrame:
     """Known managers ranked by activity score over their positive contracts; top ``n``."""
-    return _activity_ranking(manager_status_base(contract), employee, n)
+    per_manager = (
+        positive_contracts(contract).where(F.col(M).isNotNull())
+        .groupBy(M)
+        .agg(F.count(F.lit(1)).alias("contract_count"), F.sum(A).cast(SUM_AMOUNT).alias("total_value"))
+    )
+    return _activity_ranking(per_manager, employee, n)
 
 
 def top_managers_named(contract: DataFrame, employee: DataFrame, n: int = 20) -> DataFrame:
@@ -75,14 +82,17 @@ def top_managers_named(contract: DataFrame, employee: DataFrame, n: int = 20) ->
 
 
 def landing_status_totals(contract: DataFrame, employee: DataFrame, n: int = 20) -> DataFrame:
-    """Value per manager and status for the ``n`` most active known managers."""
-    base = manager_status_base(contract)
-    top = _activity_ranking(base, employee, n).select(M)
-    return (
-        base.where(F.col(S).isNotNull())
-        .join(F.broadcast(top), M, "left_semi")  # at most n rows
-        .select(M, S, "total_value")
-    )
+    """Value per manager and status for the ``n`` most active known managers.
+
+    The ranking and the totals read the same (manager, status) aggregate,
+    computed once and checkpointed, so the contracts are scanned and shuffled
+    once.
+    """
+    base = materialize(manager_status_base(contract))
+    top = _activity_ranking(_per_manager(base), employee, n).select(F.col(M).alias("_top"))
+    totals = base.where(F.col(S).isNotNull())
+    # At most n ids, broadcast; an inner join keeps the filter above the aggregate.
+    return totals.join(F.broadcast(top), totals[M] == top["_top"]).select(M, S, "total_value")
 
 
 def contract_records(contract: DataFrame, employee: DataFrame,

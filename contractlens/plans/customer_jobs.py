@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contractlens.operators import customers as cu
 from contractlens.operators import reshape, search, trends
-from contractlens.operators.filters import drop_zero_groups
+from contractlens.operators.filters import drop_zero_groups, lookback_cutoff
+from contractlens.plans.defaults import AS_OF
 from contractlens.sources.tables import load_tables
 
 SEARCH_TERM = "venor"
@@ -84,6 +85,12 @@ def run_customer_movers(spark: SparkSession, root: str) -> DataFrame:
     return trends.customer_movers(trends.customer_change(customer_values(spark, root)), 10)
 
 
+def run_customer_year_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """Customer-year values under the original look-back rule: ten years back from the reporting date."""
+    t = load_tables(spark, root)
+    return cu.customer_year_value(t.contract, t.customer_master, as_of=AS_OF, year_mode="lookback")
+
+
 def run_customer_report(spark: SparkSession, root: str) -> DataFrame:
     from contractlens.plans.reports import customer_report
     t = load_tables(spark, root)
@@ -103,6 +110,12 @@ CY = """cy AS (
 
 CUSTOMER_YEAR_VALUE_SQL = f"WITH {CY} SELECT * FROM cy"
 
+CUSTOMER_YEAR_LOOKBACK_SQL = f"""
+WITH {CY.replace("WHERE c.co_datesigned IS NOT NULL",
+                 "WHERE c.co_datesigned >= TIMESTAMP '" + lookback_cutoff(AS_OF, 10).strftime("%Y-%m-%d %H:%M:%S") + "'")}
+SELECT * FROM cy
+"""
+
 CUSTOMER_REPORT_SQL = CUSTOMER_YEAR_VALUE_SQL
 
 _ACTIVE = """named AS (

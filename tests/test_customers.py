@@ -5,6 +5,7 @@ from tests.helpers import assert_matches_sql, duck
 
 CASES = [
     (cj.run_customer_year_value, cj.CUSTOMER_YEAR_VALUE_SQL),
+    (cj.run_customer_year_lookback, cj.CUSTOMER_YEAR_LOOKBACK_SQL),
     (cj.run_active_customers, cj.ACTIVE_CUSTOMERS_SQL),
     (cj.run_customer_name_map, cj.CUSTOMER_NAME_MAP_SQL),
     (cj.run_nonzero_customer_years, cj.NONZERO_CUSTOMER_YEARS_SQL),
