@@ -68,11 +68,20 @@ def filter_lookback(contract: DataFrame, as_of, years: int = 10,
 
 def filter_year_range(contract: DataFrame, y0: int, y1: int,
                       column: str = "co_datesigned") -> DataFrame:
-    """Calendar years ``y0..y1`` inclusive, as a half-open timestamp range."""
+    """Calendar years ``y0..y1`` inclusive, as a half-open timestamp range.
+
+    The bounds are literals on the raw timestamp, so Parquet row groups are
+    skipped by their statistics; on a table written partitioned by
+    ``signed_year`` (see ``contract_ingest``) the partitions outside the range
+    are pruned as well.
+    """
     require(y0 <= y1, f"year range {y0}..{y1} is reversed")
-    return contract.where(
+    rows = contract.where(
         (F.col(column) >= ntz(dt.datetime(y0, 1, 1))) & (F.col(column) < ntz(dt.datetime(y1 + 1, 1, 1)))
     )
+    if column == "co_datesigned" and "signed_year" in contract.columns:
+        rows = rows.where(F.col("signed_year").between(y0, y1))
+    return rows
 
 
 def filter_named(customer: DataFrame, column: str = "c_name") -> DataFrame:

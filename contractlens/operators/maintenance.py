@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from contractlens.operators import status as st
-from contractlens.operators.common import filter_members, ntz
+from contractlens.operators.common import filter_members, materialize, ntz
 from contractlens.operators.managers import manager_directory, manager_name_map
 from contractlens.operators.ordering import with_position
 from contractlens.sources.schemas import (
@@ -232,7 +232,7 @@ def refresh_summaries(contract: DataFrame, employee: DataFrame, store: str,
         kept = old.where(~F.coalesce(F.col(st.M).isin(chosen), F.lit(False))) if chosen else old
         base = kept.unionByName(summary_base(contract, chosen))
         # Cut the lineage to the previous version before writing the next one.
-        base = base.checkpoint()
+        base = materialize(base)
     base.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(base_path)
     stored = spark.read.parquet(base_path).where(F.col("version") == version).drop("version")
     derived = {

@@ -47,3 +47,12 @@ def test_customer_values_aggregate_before_the_join(spark, sf_small):
     plan = plan_text(customer_jobs.run_customer_year_value(spark, sf_small))
     head, _, tail = plan.partition("Join")
     assert "HashAggregate" in tail  # the contract side is aggregated below the join
+
+
+def test_year_filter_prunes_ingested_partitions(spark, sf_small, tmp_path):
+    from contractlens.operators.maintenance import contract_ingest
+    from contractlens.sources.tables import table_path
+    out = str(tmp_path / "ingest")
+    clean = contract_ingest(spark, table_path(sf_small, "contract"), f"{out}/clean", f"{out}/bad")
+    plan = plan_text(filter_year_range(clean, 2020, 2021).select("co_amount"))
+    assert "PartitionFilters: [isnotnull(signed_year" in plan and "signed_year#" in plan
