@@ -7,7 +7,6 @@ years never depend on the session time zone, and every key is text.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -133,11 +132,3 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "record_metadata": RECORD_METADATA,
     "contract_changes": CONTRACT_CHANGES,
 }
-
-FILTER_FUNNEL = _schema(
-    ("raw_count", LongType(), False),
-    ("after_amount_count", LongType(), False),
-    ("after_status_count", LongType(), False),
-    ("group_count", LongType(), False),
-    ("available_statuses", ArrayType(StringType()), False),
-)
