@@ -2,10 +2,11 @@
 
 A 1-based position over an unbounded set (every customer name, every
 employee) must not funnel all rows through one task.  ``with_position`` range-
-partitions the rows on the ordering, sorts each partition, counts the rows of
-each partition and adds to every row the sizes of the partitions before it.
-Only the per-partition sizes (one row per partition) travel through a single
-task, and they are broadcast back.
+partitions the rows on the ordering, sorts each partition, stores that once
+with a reliable checkpoint, counts the rows of each stored partition and adds
+to every row the sizes of the partitions before it.  Only the per-partition
+sizes (one row per partition) travel through a single task, and they are
+broadcast back.
 
 ``exact_quantiles`` uses the same idea with weights: it ranks distinct values
 with their multiplicities so that the order statistics needed for linear
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contractlens.operators.common import materialize
+
 _PART = "_rank_part"
 _SEQ = "_rank_seq"
 
@@ -42,15 +45,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     """
     cols = list(df.columns)
     ordered = _as_cols(order)
-    ranged = (
-        df.repartitionByRange(_partitions(df, partitions), *ordered)
-        .sortWithinPartitions(*ordered)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_SEQ, F.monotonically_increasing_id())
-    )
-    # Counting a struct of every column keeps both branches on the same range
-    # exchange, which adaptive execution then computes once and reuses.
-    sizes = ranged.groupBy(_PART).agg(F.count(F.struct(*[F.col(c) for c in cols])).alias("_rank_size"))
+    # Range bounds are sampled per execution, so the rows and their partition
+    # sizes must come from one stored copy of the sorted partitions: a reliable
+    # checkpoint in the shared folder, which also survives executor loss.
+    stored = materialize(df.repartitionByRange(_partitions(df, partitions), *ordered).sortWithinPartitions(*ordered))
+    ranged = stored.withColumn(_PART, F.spark_partition_id()).withColumn(_SEQ, F.monotonically_increasing_id())
+    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rank_size"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_rank_size").over(before), F.lit(0)).alias("_rank_offset"))
     local = F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), 33)
@@ -78,11 +78,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         .agg(F.count(F.lit(1)).alias("_q_w"))
     )
     order = [F.col(k) for k in keys] + [F.col(value)]
-    ranged = (
-        weights.repartitionByRange(_partitions(df, partitions), *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id())
-    )
+    # As in ``with_position``: one stored copy of the range partitions, so the
+    # per-partition sums and the rows agree on the partition bounds.
+    stored = materialize(weights.repartitionByRange(_partitions(df, partitions), *order))
+    ranged = stored.withColumn(_PART, F.spark_partition_id())
     chunk = ranged.groupBy(_PART, *keys).agg(F.sum("_q_w").alias("_q_chunk"))
     in_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     offsets = chunk.select(

@@ -189,3 +189,21 @@ def test_keyword_whole_words(spark):
             {"co_contractid": "4", "co_title": "Облако data-cloud"}]
     got = {r.co_contractid: r.matched_terms for r in search.keyword_search(contracts(spark, rows), ["data", "Cloud", "data"]).collect()}
     assert got == {"2": 2, "4": 2}
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_positions_without_adaptive_execution(spark, adaptive):
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        rnd = random.Random(5)
+        keys = rnd.sample(range(10**6), 3000)
+        df = spark.createDataFrame([(f"k{k:07d}", k % 13) for k in keys], "k string, v int").repartition(9, "v")
+        got = {r.k: r.position for r in with_position(df, [F.col("k")], partitions=7).collect()}
+        assert got == {k: i + 1 for i, k in enumerate(sorted(got))}
+        values = [rnd.randint(0, 100) for _ in range(2001)]
+        vdf = spark.createDataFrame([(v,) for v in values], "v long").repartition(5)
+        q = exact_quantiles(vdf, "v", {"q": 0.37}, partitions=4).first().q
+        assert q == pytest.approx(float(np.quantile(values, 0.37)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
