@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 # Settings this library is tuned for.  Adaptive execution re-plans joins from
 # runtime sizes (broadcasting only sides measured below the threshold) and
 # splits skewed shuffle partitions; timestamps carry no zone; streaming state
-# lives in RocksDB so it can outgrow memory.
+# lives in RocksDB so it can outgrow memory; Spark removes checkpoint files once
+# nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
