@@ -226,3 +226,15 @@ def compact_number(x: Column | str, decimals: int = 1) -> Column:
         .when(v >= 1e3, F.concat(_plain(v / 1e3, decimals), F.lit("K")))
         .when(v.isNotNull(), _plain(v, decimals))
     )
+
+
+def lookup(x: Column | str, mapping: dict, default=None) -> Column:
+    """Map a value through a small literal dictionary; ``default`` when absent or NULL.
+
+    For mappings that grow with the data, join a lookup table instead.
+    """
+    if not mapping:
+        return F.lit(default)
+    table = F.create_map(*[F.lit(v) for item in mapping.items() for v in item])
+    found = F.try_element_at(table, col_of(x))
+    return found if default is None else F.coalesce(found, F.lit(default))

@@ -73,3 +73,9 @@ def test_top_managers_among(spark, sf_mid):
         "SELECT co_contractmanager FROM contract WHERE co_amount > 0 AND co_contractmanager IN (?, ?) "
         "GROUP BY 1 ORDER BY sum(co_amount) DESC, 1", subset[:2]).fetchall()
     assert [m for _, m in sorted(got)] == [m for (m,) in rows]
+
+
+def test_lookup_with_default(spark):
+    df = spark.createDataFrame([("CANADA",), ("ALGERIA",), (None,)], "c string")
+    got = [r[0] for r in df.select(X.lookup("c", {"CANADA": "North America"}, "Other")).collect()]
+    assert got == ["North America", "Other", "Other"]
