@@ -56,3 +56,10 @@ def test_year_filter_prunes_ingested_partitions(spark, sf_small, tmp_path):
     clean = contract_ingest(spark, table_path(sf_small, "contract"), f"{out}/clean", f"{out}/bad")
     plan = plan_text(filter_year_range(clean, 2020, 2021).select("co_amount"))
     assert "PartitionFilters: [isnotnull(signed_year" in plan and "signed_year#" in plan
+
+
+def test_known_manager_filter_stays_above_the_aggregate(spark, sf_small):
+    plan = plan_text(status_jobs.run_top_managers(spark, sf_small))
+    assert "LeftSemi" not in plan  # a semi-join would be pushed below the aggregate onto every contract
+    scan_at = plan.index("Scan parquet")
+    assert "HashAggregate" in plan[:scan_at]
