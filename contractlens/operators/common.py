@@ -110,6 +110,16 @@ def keep_keys(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFram
     return df.join(distinct, df[column] == distinct["_keep"]).drop("_keep")
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """``df`` computed once for a plan that reads it from several branches.
+
+    A cached input (as inside the reports) is used as it is; otherwise it is
+    materialised with a reliable checkpoint.  Meant for aggregates, which are
+    far smaller than the contracts behind them.
+    """
+    return df if df.is_cached else materialize(df)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the session's checkpoint folder and read it from there.
 

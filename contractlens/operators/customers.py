@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.functions.expressions import ratio, round_half_even, signing_year
-from contractlens.operators.common import filter_members, require
+from contractlens.operators.common import filter_members, require, shared
 from contractlens.operators.filters import filter_lookback, filter_year_range, positive_contracts
 from contractlens.operators.ordering import exact_quantiles, with_position
 from contractlens.sources.schemas import SUM_AMOUNT, SUM_OF_SUMS
@@ -163,6 +163,7 @@ def customer_summary(cy: DataFrame) -> DataFrame:
     Per-name figures come from one aggregate by name; quartiles are exact and
     distributed; the pieces meet as scalar subqueries of one row each.
     """
+    cy = shared(cy)
     per_name = cy.groupBy(N).agg(
         F.coalesce(F.sum(V), F.lit(0)).alias("_total"), F.count_distinct(Y).alias("_years")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.functions.expressions import parse_number, ratio
-from contractlens.operators.common import bounded_broadcast, filter_members
+from contractlens.operators.common import bounded_broadcast, filter_members, shared
 from contractlens.operators.customers import key_year_totals
 from contractlens.sources.schemas import SUM_AMOUNT, SUM_OF_SUMS
 
@@ -82,6 +82,7 @@ def region_year_value(ny: DataFrame, regions: DataFrame) -> DataFrame:
 
 def country_summary(ny: DataFrame) -> DataFrame:
     """One summary record of country-year values."""
+    ny = shared(ny)
     totals = country_totals(ny)
     top = totals.orderBy(F.col("total_value").desc(), F.col(C).asc()).limit(1)
     top_struct = top.select(F.struct(F.col(C).alias("name"), F.col("total_value").alias("value"))).scalar()

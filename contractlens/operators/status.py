@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.functions.expressions import display_name, ratio
-from contractlens.operators.common import filter_members, keep_keys, materialize, no_rows, require, skew_split_join
+from contractlens.operators.common import filter_members, keep_keys, materialize, no_rows, require, shared, skew_split_join
 from contractlens.operators.filters import filter_amount_range, positive_contracts
 from contractlens.operators.ordering import exact_quantiles, with_position
 from contractlens.sources.schemas import AMOUNT, SUM_AMOUNT
@@ -193,6 +193,7 @@ def record_groups(records: DataFrame) -> DataFrame:
 
 def summary_of_groups(groups: DataFrame) -> DataFrame:
     """``status_summary`` from records already collapsed by ``record_groups``."""
+    groups = shared(groups)
     per_manager = groups.where(F.col(M).isNotNull()).groupBy(M).agg(F.sum("_sum").alias("_msum"))
     top = per_manager.orderBy(F.col("_msum").desc(), F.col(M).asc()).limit(1)
     top_struct = top.select(F.struct(F.col(M).alias("id"), F.col("_msum").alias("value"))).scalar()
