@@ -91,6 +91,7 @@ def customer_name_map(contract: DataFrame, customer: DataFrame) -> DataFrame:
 
 def top_customers(cy: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` names with the largest total and all their yearly rows."""
+    cy = shared(cy)
     totals = cy.groupBy(N).agg(F.coalesce(F.sum(V), F.lit(0)).cast(SUM_OF_SUMS).alias("customer_total"))
     order = [F.col("customer_total").desc(), F.col(N).asc()]
     top = totals.orderBy(*order).limit(n).withColumn(

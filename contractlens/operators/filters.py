@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contractlens.operators.common import filter_members, ntz, require, to_datetime
+from contractlens.operators.common import filter_members, ntz, require, shared, to_datetime
 
 __all__ = [
     "filter_members", "positive_contracts", "filter_amount_range", "filter_key_range",
@@ -97,6 +97,7 @@ def filter_min_total(df: DataFrame, key: str, value: str, minimum) -> DataFrame:
     """
     if minimum is None or minimum <= 0:
         return df
+    df = shared(df)
     totals = df.groupBy(key).agg(F.sum(value).alias("_key_total"))
     keep = totals.where(F.col("_key_total") >= F.lit(minimum)).select(key)
     return df.join(keep, key, "left_semi").select(*df.columns)
@@ -109,7 +110,7 @@ def drop_zero_groups(df: DataFrame, key: str, period: str, value: str) -> DataFr
     zero but are not all zero stays.
     """
     v = F.coalesce(F.col(value), F.lit(0))
-    filled = df.withColumn(value, v.cast(df.schema[value].dataType))
+    filled = shared(df).withColumn(value, v.cast(df.schema[value].dataType))
     live_keys = filled.groupBy(key).agg(F.max(F.col(value) != 0).alias("_live")).where("_live").select(key)
     kept = filled.join(live_keys, key, "left_semi")
     live_periods = kept.groupBy(period).agg(F.max(F.col(value) != 0).alias("_live")).where("_live").select(period)

@@ -57,6 +57,7 @@ def country_totals(ny: DataFrame) -> DataFrame:
 
 def top_countries(ny: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` countries with the largest totals and all their yearly rows."""
+    ny = shared(ny)
     order = [F.col("country_total").desc(), F.col(C).asc()]
     totals = country_totals(ny).withColumnRenamed("total_value", "country_total")
     top = totals.orderBy(*order).limit(n).withColumn(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.functions import expressions as X
-from contractlens.operators.common import filter_members, ntz, to_datetime
+from contractlens.operators.common import filter_members, ntz, shared, to_datetime
 from contractlens.operators.filters import positive_contracts
 from contractlens.operators.ordering import with_position
 from contractlens.sources.schemas import SUM_AMOUNT
@@ -121,7 +121,7 @@ def sorted_preview(stats: DataFrame, by: str, ascending: bool = True, n: int = 1
 
 def manager_labels(stats: DataFrame, as_of) -> DataFrame:
     """Display labels for manager statistics: money, compact money and count, share, idle time."""
-    rows = known_statistics(stats)
+    rows = known_statistics(shared(stats))
     grand = rows.select(F.sum(F.col("total_value").cast("double"))).scalar()
     v = F.col("total_value").cast("double")
     return rows.select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from contractlens.operators.common import require
+from contractlens.operators.common import require, shared
 from contractlens.sources.schemas import SUM_AMOUNT, SUM_OF_SUMS
 
 # Spark refuses pivots wider than this many columns.
@@ -76,7 +76,7 @@ def dense_matrix(df: DataFrame, row_key: str, col_key: str, value: str,
 
     Values are summed per cell and stay exact decimals.
     """
-    rows = df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
+    rows = shared(df).where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
     labels = pivot_labels(rows, col_key)
     if not labels:
         return rows.select(row_key, col_key, F.col(value).cast(value_type).alias(value))

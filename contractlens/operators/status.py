@@ -291,6 +291,7 @@ def named_totals(groups: DataFrame, employee: DataFrame) -> DataFrame:
 
 def status_distribution(totals: DataFrame) -> DataFrame:
     """Per status: total, share of the grand total and managers with value in it."""
+    totals = shared(totals)
     grand = totals.select(F.sum("total_value")).scalar()
     per_status = totals.groupBy(S).agg(
         F.sum("total_value").cast(SUM_AMOUNT).alias("total_value"),
