@@ -1,4 +1,5 @@
-"""Small helpers shared by the operators: literals, selections, bounded broadcast."""
+"""Helpers shared by the operators: literals, selections, size-checked broadcasts,
+hot-key joins, join placement and computing a shared input once."""
 
 from __future__ import annotations
 
