@@ -1,9 +1,9 @@
 """Table maintenance: scoping, change-feed merges, clustered layout, ingest and stored summaries.
 
-These jobs write tables.  Every write goes to a folder given by the caller, the
-writes use Spark's job commit protocol (a failed job leaves no partial output
-visible), and reruns overwrite rather than append, so a job that is restarted
-after a failure ends with the same table.
+These jobs write tables.  Every write goes to a new folder given by the caller
+and uses Spark's job commit protocol, so a failed job leaves no partial output
+visible; a rerun or a restart after a stop writes the same table into a fresh
+folder.  Nothing is overwritten or removed unless the caller asks for it.
 """
 
 from __future__ import annotations
@@ -121,9 +121,9 @@ def contract_upsert(contract: DataFrame, changes: DataFrame, as_of) -> DataFrame
     return apply_changes(contract, latest_changes(changes), as_of)
 
 
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write a contract snapshot and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a contract snapshot into a new folder and return it read back."""
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(CONTRACT).parquet(path)
 
 
@@ -137,7 +137,7 @@ def write_clustered(df: DataFrame, path: str, key: str = "co_contractmanager",
     input exactly.
     """
     name = f"clustered_{uuid.uuid4().hex[:12]}"
-    (df.write.format("parquet").mode("overwrite").option("path", path)
+    (df.write.format("parquet").mode("errorifexists").option("path", path)
        .bucketBy(buckets, key).sortBy(sort).saveAsTable(name))
     return df.sparkSession.table(name)
 
@@ -158,16 +158,18 @@ def split_for_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def contract_ingest(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
+def contract_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
+                    mode: str = "errorifexists") -> DataFrame:
     """Load raw contract files with the declared schema and write the clean table by signing year.
 
-    A value that does not fit its declared type fails the read.  Both outputs
-    are overwritten as a whole, so a rerun after a stop leaves the same tables.
+    A value that does not fit its declared type fails the read.  Each output is
+    written whole under the commit protocol into a new folder, so a rerun (or a
+    restart after a stop) into fresh folders gives the same tables.
     """
     raw = spark.read.schema(CONTRACT).parquet(source)
     clean, bad = split_for_ingest(raw)
-    bad.write.mode("overwrite").parquet(quarantine)
-    clean.write.mode("overwrite").partitionBy("signed_year").parquet(target)
+    bad.write.mode(mode).parquet(quarantine)
+    clean.write.mode(mode).partitionBy("signed_year").parquet(target)
     return spark.read.schema(INGEST_SCHEMA).parquet(target).select(*INGEST_SCHEMA.fieldNames())
 
 

@@ -47,13 +47,13 @@ def run_duplicate_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def run_outliers_iqr(spark: SparkSession, root: str) -> DataFrame:
     summary, rows = qa.outliers_iqr(load_tables(spark, root).contract, "co_amount")
-    rows.write.mode("overwrite").parquet(scratch_path(spark, "outliers_iqr"))
+    rows.write.parquet(scratch_path(spark, "outliers_iqr"))
     return summary
 
 
 def run_outliers_zscore(spark: SparkSession, root: str) -> DataFrame:
     summary, rows = qa.outliers_zscore(load_tables(spark, root).contract, "co_amount")
-    rows.write.mode("overwrite").parquet(scratch_path(spark, "outliers_zscore"))
+    rows.write.parquet(scratch_path(spark, "outliers_zscore"))
     return summary
 
 
@@ -71,7 +71,7 @@ def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_validate_contracts(spark: SparkSession, root: str) -> DataFrame:
     summary, violations = qa.validate_rows(load_tables(spark, root).contract, AS_OF, MANAGER_PREFIX)
-    violations.write.mode("overwrite").parquet(scratch_path(spark, "contract_violations"))
+    violations.write.parquet(scratch_path(spark, "contract_violations"))
     return summary
 
 

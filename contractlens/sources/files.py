@@ -33,9 +33,9 @@ CSV_OPTIONS = {
 }
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Write CSV files with one header line each; overwrites ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write CSV files with one header line each into a new folder ``path``."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 # Quoted empty fields are read as this marker and turned back into "" afterwards;
@@ -54,9 +54,9 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     ])
 
 
-def json_sink(df: DataFrame, path: str) -> None:
-    """Write JSON Lines, one object per row, NULLs written as ``null``; overwrites ``path``."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def json_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write JSON Lines, one object per row, NULLs written as ``null``, into a new folder ``path``."""
+    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 def json_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

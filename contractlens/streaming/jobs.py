@@ -2,9 +2,10 @@
 
 All three read files with a declared schema as they arrive and keep their
 progress in a checkpoint folder, so a stopped job restarted on the same folder
-neither loses nor repeats input.  Outputs are written per micro-batch into a
-folder named after the batch id and overwritten on replay, or through Spark's
-file sink, whose commit log makes every batch visible exactly once.
+neither loses nor repeats input.  Outputs are written per micro-batch attempt
+into a new folder under the batch id (a replayed batch writes a second,
+identical attempt and readers use one committed attempt per batch), or through
+Spark's file sink, whose commit log makes every batch visible exactly once.
 
 Stateful parts (running totals, seen rows, latest change per id) live in
 Spark's state store.  The state grows with the number of keys, so large
@@ -13,6 +14,8 @@ deployments should use the RocksDB provider (see ``session.RECOMMENDED_CONF``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,13 +36,20 @@ def _file_stream(spark: SparkSession, schema, source: str, max_files: int | None
 
 def _publish_batches(output: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting this batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+        # Each attempt gets its own folder; nothing earlier is touched.
+        batch.write.mode("errorifexists").parquet(f"{output}/{BATCH}={batch_id}/attempt=a{uuid.uuid4().hex}")
     return publish
 
 
+def _published(spark: SparkSession, output: str) -> DataFrame:
+    """Published rows, one committed attempt per batch (replays are identical)."""
+    rows = spark.read.parquet(output)
+    chosen = rows.groupBy(BATCH).agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), [BATCH, "attempt"]).drop("attempt")
+
+
 def _latest_published(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
-    published = spark.read.parquet(output)
+    published = _published(spark, output)
     latest = published.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col("_v").getField(v).alias(v) for v in values])
 
@@ -117,7 +127,7 @@ def start_change_feed(spark: SparkSession, source: str, output: str, checkpoint:
 
 def snapshot_from_changes(spark: SparkSession, contract: DataFrame, output: str, as_of) -> DataFrame:
     """The contract snapshot after applying the latest tracked change per id."""
-    published = spark.read.parquet(output)
+    published = _published(spark, output)
     latest = published.groupBy("co_contractid").agg(F.max("change").alias("_c")).select("co_contractid", "_c.*")
     return mt.apply_changes(contract, latest, as_of)
 
