@@ -62,14 +62,16 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
-                    keys: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+                    keys: Sequence[str] = (), partitions: int | None = None,
+                    count_name: str | None = None, distinct_name: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group with linear interpolation.
 
     Matches the default (linear) method of NumPy and pandas: for ``n`` values
     and probability ``p`` the position is ``h = (n - 1) * p`` and the result is
     ``x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)])``.  NULL values
     are ignored; groups without values are absent.  Returns ``keys`` plus one
-    double column per entry of ``probs``.
+    double column per entry of ``probs``, and, when named, the group's number of
+    values and of distinct values, which come with the ranking for free.
     """
     keys = list(keys)
     weights = (
@@ -82,13 +84,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     # per-partition sums and the rows agree on the partition bounds.
     stored = materialize(weights.repartitionByRange(_partitions(df, partitions), *order))
     ranged = stored.withColumn(_PART, F.spark_partition_id())
-    chunk = ranged.groupBy(_PART, *keys).agg(F.sum("_q_w").alias("_q_chunk"))
+    chunk = ranged.groupBy(_PART, *keys).agg(F.sum("_q_w").alias("_q_chunk"), F.count(F.lit(1)).alias("_q_kinds"))
     in_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     offsets = chunk.select(
         _PART, *keys,
         F.coalesce(F.sum("_q_chunk").over(in_group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_q_off"),
         F.sum("_q_chunk").over(in_group).alias("_q_n"),
+        F.sum("_q_kinds").over(in_group).alias("_q_d"),
     )
     running = F.sum("_q_w").over(
         Window.partitionBy(_PART, *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
@@ -116,5 +119,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         h = (F.col("_q_n") - 1).cast("double") * F.lit(float(p))
         hit = ((F.col("_q_start") <= F.ceil(h)) & (F.floor(h) <= F.col("_q_end")))
         needed = hit if needed is None else needed | hit
+    picks += [F.max("_q_n").alias("_q_n"), F.max("_q_d").alias("_q_d")]
+    if count_name:
+        finals.append(F.col("_q_n").alias(count_name))
+    if distinct_name:
+        finals.append(F.col("_q_d").alias(distinct_name))
     picked = ranked.where(needed).groupBy(*keys).agg(*picks)
     return picked.select(*keys, *finals)

@@ -55,13 +55,15 @@ def duplicate_stats(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
 
 def iqr_bounds(df: DataFrame, column: str) -> DataFrame:
     """One row: total non-NULL values, quartiles and the 1.5 IQR fences."""
-    q = exact_quantiles(df, column, {"q25": 0.25, "q75": 0.75})
-    quart = q.select(F.struct("q25", "q75")).scalar()
-    iqr = quart.getField("q75") - quart.getField("q25")
-    return df.agg(F.count(column).alias("total_values")).select(
-        "total_values", quart.getField("q25").alias("q25"), quart.getField("q75").alias("q75"),
-        (quart.getField("q25") - 1.5 * iqr).alias("lower_bound"),
-        (quart.getField("q75") + 1.5 * iqr).alias("upper_bound"),
+    q = exact_quantiles(df, column, {"q25": 0.25, "q75": 0.75}, count_name="total_values")
+    # A global aggregate gives one row even without values: then the count is 0.
+    return q.groupBy().agg(
+        F.coalesce(F.max("total_values"), F.lit(0)).cast("long").alias("total_values"),
+        F.max("q25").alias("q25"), F.max("q75").alias("q75"),
+    ).select(
+        "total_values", "q25", "q75",
+        (F.col("q25") - 1.5 * (F.col("q75") - F.col("q25"))).alias("lower_bound"),
+        (F.col("q75") + 1.5 * (F.col("q75") - F.col("q25"))).alias("upper_bound"),
     )
 
 

@@ -36,10 +36,9 @@ def aggregate_by_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFr
         F.stddev_samp(F.col(value).cast("double")).alias("std_amount"),
         F.var_samp(F.col(value).cast("double")).alias("var_amount"),
     )
-    distinct = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count().groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("nunique"))
-    median = exact_quantiles(rows, value, {"median_amount": 0.5}, keys)
-    out = moments.join(distinct, keys, "left").join(median, keys, "left")
+    # The exact median's ranking of distinct values also yields their number.
+    median = exact_quantiles(rows, value, {"median_amount": 0.5}, keys, distinct_name="nunique")
+    out = moments.join(median, keys, "left")
     return out.select(
         *keys, "sum_amount", "mean_amount", "min_amount", "max_amount", "count_amount", "size",
         F.coalesce(F.col("nunique"), F.lit(0)).cast("long").alias("nunique"),
