@@ -16,7 +16,6 @@ any others; no input gives no output.  Other columns are not looked at.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -24,6 +23,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,30 +32,66 @@ from contractlens.llm.words import batch_of, slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 20_000  # pieces packed together by one task
-CACHED_WORDS = 400_000  # words whose ids a Python worker remembers
+KNOWN_WORDS = 300_000  # words, and parts of words, whose ids a Python worker remembers
 
 
 class WordTokenizer:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
-    The vocabulary never joins characters across white space, so ids are looked
-    up word by word and each frequent word is tokenised once per worker.
+    The vocabulary never joins characters across white space, nor letters with
+    punctuation.  So ids are looked up word by word, a new word is cut into its
+    letters and the punctuation behind them, and only parts that the worker has
+    not met before are tokenised, many at a time.
     """
 
+    WORD = regex.compile(r"(\p{L}+)([^\s\p{L}\p{N}\p{M}]*)")
+    TOGETHER = 10_000  # parts or words given to the tokenizer at once
+
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [re.split("[ \n]+", text) for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.words) > KNOWN_WORDS:
+            self.words = {}
+        if len(self.parts) > KNOWN_WORDS:
+            self.parts = {"": b""}
+        self._learn(set().union(*split) - self.words.keys())
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+    def _learn(self, new: set[str]) -> None:
+        cut, whole = [], []
+        for word in new:
+            if found := self.WORD.fullmatch(word):
+                letters, rest = found.groups()
+                cut.append((word, letters.lower() if letters.isascii() else letters, rest))
+            else:
+                cut.append((word, word, ""))
+                whole.append(word)
+        parts = list({part for _, *both in cut for part in both} - self.parts.keys() - set(whole))
+        for at in range(0, len(parts), self.TOGETHER):
+            some = parts[at: at + self.TOGETHER]
+            ids = np.array(self._ids([" ".join(some)])[0], dtype="<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(some):  # lower-casing a letter can add a mark, which makes a part of its own
+                whole += some
+                continue
+            data, start = ids.tobytes(), 0
+            for part, end in zip(some, ends.tolist()):
+                self.parts[part], start = data[4 * start: 4 * end], end
+        for at in range(0, len(whole), self.TOGETHER):
+            some = whole[at: at + self.TOGETHER]
+            self.parts.update((part, np.array(ids, dtype="<u4").tobytes()) for part, ids in zip(some, self._ids(some)))
+        self.words.update((word, self.parts[letters] + self.parts[rest]) for word, letters, rest in cut)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
