@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractlens.llm import exact_dedup, packing, sharding
+from contractlens.llm import exact_dedup, packing, set_join, sharding, substring_dedup
 
 SEQUENCE_TOKENS = 4096
 
@@ -37,3 +37,14 @@ def run_packing(spark: SparkSession, root: str) -> DataFrame:
     """All documents tokenised and packed into sequences of 4096 tokens."""
     pieces = packing.token_pieces(_documents(spark, root), vocabulary_file(), SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def run_substring_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that occur earlier."""
+    return substring_dedup.remove_repeats(_documents(spark, root), window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate classes: at least 90 percent of all 3-word shingles in common."""
+    return set_join.near_duplicates(_documents(spark, root), shingle=3, least=90)
