@@ -8,10 +8,11 @@ and a frequent shingle alone brings no documents together.  For the pairs that
 meet, overlaps are counted fragment by fragment and summed.
 
 Documents with equal sets form one node and are never compared with each other.
-In a large group of nodes that share a fragment, a few leaders are compared with
-all members first; what they link is one component and needs no further
-comparison.  The leaders leave the group and more follow, until every group is one
-component or all of its pairs are compared.
+In a group of nodes that share a fragment, one leader is compared with all members
+first; what it links is one component and needs no further comparison.  After a few
+such rounds, the groups that are still not one component are compared in blocks
+of bounded size, by bit sketches that never exceed the true difference of two sets.
+Only pairs that the sketches cannot rule out leave a block.
 
 Defined results: a text without words, or a NULL text, has an empty set and links
 with nothing; a text with fewer words than a shingle has one shingle, the whole
@@ -23,8 +24,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contractlens.llm.components import components
@@ -32,7 +34,9 @@ from contractlens.llm.storage import stored
 from contractlens.llm.words import RunHasher, Words, batch_of, longs, mixed, slices
 
 COUNTED_FRAGMENTS = 4  # parts of a set whose overlaps are counted separately
-SMALL_GROUP = 4  # groups up to this size are compared pair by pair at once
+LEADER_ROUNDS = 2  # rounds in which one node of each group is compared with the others
+BLOCK_NODES = 2_000  # nodes of one group that a task compares with as many others
+SKETCH_BITS = 1024
 
 
 class Sets:
@@ -56,6 +60,16 @@ class Sets:
         self.sizes = np.bincount(self.doc, minlength=len(texts))
         self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
 
+    def sketches(self, n: int) -> np.ndarray:
+        """Bits that tell whether an odd number of shingles falls on each place, as rows of longs.
+
+        A shingle in only one of two sets changes one bit, so two sketches differ in
+        no more bits than the sets differ in shingles.
+        """
+        places = self.doc * SKETCH_BITS + (self.hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+        odd = np.bincount(places, minlength=n * SKETCH_BITS) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n, -1)
+
     def sums(self, group: np.ndarray, n: int) -> np.ndarray:
         """Order-free hash of the shingles of each group; groups are ascending."""
         total = np.zeros(n, dtype=np.uint64)
@@ -126,38 +140,85 @@ def _nodes(docs: DataFrame, shingle: int, least: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """The counted fragments of the set of every row (node, text)."""
+    """The set of every row (node, text) in counted fragments, the first with the sketch."""
+    longs_each = SKETCH_BITS // 64
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            n = batch.num_rows
             sets = Sets(batch.column("text"), shingle)
             part = (sets.hashes >> np.uint64(62)).astype(np.int64)
-            sizes = np.bincount(sets.doc * COUNTED_FRAGMENTS + part, minlength=batch.num_rows * COUNTED_FRAGMENTS)
-            at = np.repeat(np.arange(batch.num_rows), COUNTED_FRAGMENTS)
-            yield batch_of(node=batch.column("node").take(pa.array(at)),
-                           fragment=pa.array(np.tile(np.arange(COUNTED_FRAGMENTS), batch.num_rows), pa.int32()),
-                           size=pa.array(sizes, pa.int64()),
+            sizes = np.bincount(sets.doc * COUNTED_FRAGMENTS + part, minlength=n * COUNTED_FRAGMENTS)
+            first = np.tile(np.arange(COUNTED_FRAGMENTS) == 0, n)
+            bounds = np.concatenate([[0], np.cumsum(first * longs_each)])
+            yield batch_of(node=batch.column("node").take(pa.array(np.repeat(np.arange(n), COUNTED_FRAGMENTS))),
+                           fragment=pa.array(np.tile(np.arange(COUNTED_FRAGMENTS), n), pa.int32()),
                            shingles=pa.ListArray.from_arrays(
-                               pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), longs(sets.hashes)))
+                               pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), longs(sets.hashes)),
+                           sketch=pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.sketches(n).ravel())))
+
+    return docs.select("node", "text").mapInArrow(
+        rows, "node long, fragment int, shingles array<long>, sketch array<long>")
+
 
-    return docs.select("node", "text").mapInArrow(rows, "node long, fragment int, size long, shingles array<long>")
+def _possible(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
+    """Pairs (node, other, sizes) that their sketches do not rule out."""
+    others = sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
+    bits = F.aggregate(F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                       F.lit(0), lambda total, n: total + n)
+    return (pairs.join(sketches, "node").join(others, "other")
+            .where(bits * (100 + least) <= F.col("sizes") * (100 - least)).select("node", "other", "sizes"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """The pairs (node, other) that reach the threshold, from overlaps summed over fragments."""
-    left = sets.select("node", "fragment", "size", "shingles")
-    right = sets.select(F.col("node").alias("other"), "fragment", F.col("size").alias("other_size"),
-                        F.col("shingles").alias("other_shingles"))
-    common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    return (pairs.join(left, "node").join(right, ["other", "fragment"])
-            .select("node", "other", common.alias("common"), (F.col("size") + F.col("other_size")).alias("sizes"))
-            .groupBy("node", "other").agg(F.sum("common").alias("common"), F.sum("sizes").alias("sizes"))
+    pairs = stored(pairs, "possible-pairs")
+    ends = pairs.select("node", "other", "sizes", F.explode(F.array("node", "other")).alias("end"))
+    fragments = sets.select(F.col("node").alias("end"), "fragment", "shingles")
+    both = (ends.join(fragments, "end").groupBy("node", "other", "sizes", "fragment")
+            .agg(F.collect_list("shingles").alias("sets")))
+    common = F.size(F.array_intersect(F.col("sets")[0], F.col("sets")[1])).cast("long")
+    return (both.select("node", "other", "sizes", common.alias("common"))
+            .groupBy("node", "other", "sizes").agg(F.sum("common").alias("common"))
             .where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * least)
             .select("node", "other"))
 
 
-def _position(node: str) -> Column:
-    """A node's place between 0 and 1; nodes are hashes, so places are spread evenly."""
-    return F.col(node) / float(1 << 64) + 0.5
+def _compared_in_blocks(groups: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
+    """Pairs within groups (signature, node, component, ...) that may link different components."""
+    blocks = F.ceil(F.col("members") / BLOCK_NODES)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    rows = (groups.withColumn("own", own)
+            .withColumn("mate", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .withColumn("low", F.least("own", "mate")).withColumn("high", F.greatest("own", "mate"))
+            .join(sketches, "node")
+            .select("signature", "low", "high", "own", "node", "component", "n_shingles", "sketch"))
+
+    def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("node", ignore_index=True)
+        bits = np.stack(block["sketch"].to_numpy()).view(np.uint64)
+        node, part, size, own = (block[c].to_numpy() for c in ("node", "component", "n_shingles", "own"))
+        found = []
+        for i in range(len(block) - 1):
+            sizes = size[i] + size[i + 1:]
+            differ = np.bitwise_count(bits[i] ^ bits[i + 1:]).sum(axis=1, dtype=np.int64)
+            may = (part[i] != part[i + 1:]) & (differ * (100 + least) <= sizes * (100 - least))
+            if key[1] != key[2]:  # pairs inside a block are compared where the block meets itself
+                may &= own[i] != own[i + 1:]
+            at = np.flatnonzero(may)
+            found.append((np.full(len(at), node[i]), node[i + 1:][at], sizes[at]))
+        node, other, sizes = (np.concatenate(x) for x in zip(*found)) if found else ([], [], [])
+        return pd.DataFrame({"node": node, "other": other, "sizes": sizes}).astype("int64")
+
+    return (rows.groupBy("signature", "low", "high")
+            .applyInPandas(compare, "node long, other long, sizes long").distinct())
+
+
+def _labelled(groups: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Add the component that each node is known to be in."""
+    if labels is None:
+        return groups.withColumn("component", F.col("node"))
+    return groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataFrame:
@@ -166,7 +227,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataF
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
     """
     nodes = stored(_nodes(docs, shingle, least), "shingle-nodes")
-    marks = nodes.select("node", F.explode("signatures").alias("signature"))
+    marks = nodes.select("node", "n_shingles", F.explode("signatures").alias("signature"))
     often = marks.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
     groups = marks.join(often, "signature").distinct()
     counts = groups.groupBy("signature").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -177,36 +238,36 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataF
     texts = docs.select("doc_id", "text").join(readers, "doc_id")
     sets = stored(_sets(texts, shingle), "shingle-sets")
 
-    links, labels, leaders = None, None, 2
-    while not groups.isEmpty():
-        least_node = groups.groupBy("signature").agg(F.min("node").alias("first"))
-        leading = (F.col("members") <= F.greatest(F.lit(SMALL_GROUP), F.lit(leaders))) | (
-            F.col("node") == F.col("first")) | (_position("node") * F.col("members") < leaders)
-        groups = groups.join(least_node, "signature").withColumn("leads", leading).drop("first")
-        if labels is None:
-            groups = groups.withColumn("component", F.col("node"))
+    sketches = sets.where("fragment = 0").select("node", "sketch")
+
+    links, labels = None, None
+    for turn in range(LEADER_ROUNDS + 1):
+        groups = _labelled(groups, labels)
+        if turn < LEADER_ROUNDS:
+            # Nodes are hashes: the smallest is a random member, and the same one in many groups.
+            leaders = (groups.groupBy("signature").agg(F.min(F.struct("node", "component", "n_shingles")).alias("leader"))
+                       .select("signature", "leader.*").withColumnsRenamed(
+                           {"node": "leader", "component": "leader_component", "n_shingles": "leader_size"}))
+            groups = groups.join(leaders, "signature").where("node <> leader")
+            sizes = F.col("n_shingles") + F.col("leader_size")
+            alike = F.least("n_shingles", "leader_size") * 100 >= F.greatest("n_shingles", "leader_size") * least
+            pairs = _possible(groups.where("component <> leader_component").where(alike)
+                              .select(F.col("leader").alias("node"), F.col("node").alias("other"), sizes.alias("sizes"))
+                              .distinct(), sketches, least)
         else:
-            groups = groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        first = groups.where("leads").select("signature", "node", "component")
-        other = groups.select("signature", F.col("node").alias("other"), F.col("component").alias("other_component"),
-                              F.col("leads").alias("both"))
-        pairs = (first.join(other, "signature")
-                 .where("component <> other_component and (not both or node < other)")
-                 .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct())
+            pairs = _compared_in_blocks(groups, sketches, least)
         found = stored(_linked(pairs, sets, least), "near-duplicate-links")
         links = found if links is None else links.unionByName(found)
         labels = stored(components(links), "near-duplicate-components")
-        rest = groups.where("not leads").select("signature", "node", "members")
-        now = rest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        unfinished = (now.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        groups = groups.select("signature", "node", "n_shingles", "members")
+        unfinished = (_labelled(groups, labels).groupBy("signature")
+                      .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low <> high").select("signature"))
-        groups = stored(rest.join(unfinished, "signature", "left_semi"), "shared-fragments")
-        leaders *= 8
+        if turn < LEADER_ROUNDS:
+            groups = stored(groups.join(unfinished, "signature", "left_semi"), "shared-fragments")
 
     rows = nodes.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
-    if labels is not None:
-        rows = rows.join(labels, "node", "left")
-        rows = rows.withColumn("node", F.coalesce("component", "node"))
+    rows = rows.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
     firsts = (rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("node", "first"))
     return (rows.select("doc_id", "n_shingles", "node").join(firsts, "node", "left")
