@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractlens.llm import exact_dedup, packing, set_join, sharding, substring_dedup
+from contractlens.llm import (decontamination, exact_dedup, language, packing, quality, set_join, sharding,
+                              substring_dedup, toxicity)
+from contractlens.llm.samples import fold, labelled_sample
 
 SEQUENCE_TOKENS = 4096
 
@@ -48,3 +50,41 @@ def run_substring_dedup(spark: SparkSession, root: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate classes: at least 90 percent of all 3-word shingles in common."""
     return set_join.near_duplicates(_documents(spark, root), shingle=3, least=90)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
+    """A quality model learned from labelled documents outside the held-out fold."""
+    return quality.train(labelled_sample(docs, labels.where(fold(4) != 2), "quality", quality.EXAMPLES))
+
+
+def run_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document."""
+    docs = _documents(spark, root)
+    model = quality_model(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return _scored(docs, fold(4) == 2, quality.score(model))
+
+
+def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = _documents(spark, root)
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(fold(3) != 1)
+    model = toxicity.train(labelled_sample(docs, labels, "toxic", toxicity.EXAMPLES))
+    return _scored(docs, fold(3) == 1, toxicity.score(model))
+
+
+def _scored(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def run_language(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document."""
+    docs = _documents(spark, root)
+    model = language.Model(labelled_sample(docs, docs.where(fold(3) != 1), "lang", language.EXAMPLES))
+    return docs.select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"),
+                       language.identify(model).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item."""
+    return decontamination.find_leaks(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -35,9 +35,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z hash like a-z
+BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+FOLDED_CODES = BYTE_CODES.copy()
+FOLDED_CODES[65:91] = BYTE_CODES[97:123]  # A-Z hash like a-z
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -96,7 +96,7 @@ class Words:
         last[edges - 1] = letter[edges - 1]
         self.starts = np.flatnonzero(first)
         self.ends = np.flatnonzero(last) + 1
-        codes = (_FOLDED_CODES if fold_case else _BYTE_CODES)[self.data]
+        codes = (FOLDED_CODES if fold_case else BYTE_CODES)[self.data]
         self.hashes = RunHasher(codes).runs(self.starts, self.ends)
         #: Words of document i are bounds[i] .. bounds[i+1].
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
@@ -126,3 +126,9 @@ def longs(x: np.ndarray) -> pa.Array:
 def batch_of(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
+
+
+def by_slices(texts: pa.Array, f) -> np.ndarray:
+    """Apply ``f`` (an array of texts to one value a text) in slices of bounded size."""
+    batch = batch_of(text=texts)
+    return np.concatenate([np.zeros(0), *[f(part.column("text")) for part in slices([batch])]])
