@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractlens.llm import (decontamination, exact_dedup, language, packing, quality, set_join, sharding,
-                              substring_dedup, toxicity)
+from contractlens.llm import (decontamination, exact_dedup, language, language_model, packing, quality, set_join,
+                              sharding, substring_dedup, toxicity)
 from contractlens.llm.samples import fold, labelled_sample
 
 SEQUENCE_TOKENS = 4096
@@ -88,3 +88,12 @@ def run_language(spark: SparkSession, root: str) -> DataFrame:
 def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item."""
     return decontamination.find_leaks(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def run_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a language model of four fifths of them."""
+    docs = _documents(spark, root)
+    held_out = F.coalesce(fold(5) == 1, F.lit(False))
+    scores = language_model.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

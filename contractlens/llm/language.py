@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXAMPLES = 1_000  # training documents for each language
+EXAMPLES = 250  # training documents for each language
 LONGEST = 4
 KNOWN_WORDS = 200_000  # unseen words whose scores a task remembers
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -29,25 +29,27 @@ def _grams(word: str, n: int) -> list[str]:
     return [padded[i: i + n] for i in range(len(padded) - n + 1)]
 
 
-def _log_shares(counts: list[Counter], least: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequency of each key in each language."""
+def _log_shares(counts: list[Counter], least: int) -> tuple[dict[str, int], np.ndarray]:
+    """Keys with their rows, and each row's smoothed log frequency in each language."""
     total = Counter()
     for count in counts:
         total.update(count)
     keys = [k for k, n in total.items() if n >= least]
     table = np.array([[count[k] for k in keys] for count in counts], dtype=np.float64).reshape(len(counts), -1) + 0.1
     table = np.log(table / table.sum(axis=1, keepdims=True)).T
-    return dict(zip(keys, table))
+    return {key: row for row, key in enumerate(keys)}, table
 
 
 class Model:
     def __init__(self, sample: pa.Table):
         texts, labels = sample["text"].to_pylist(), sample["label"].to_pylist()
         self.languages = sorted(set(labels))
+        if not self.languages:
+            return
         words = [Counter() for _ in self.languages]
         for text, label in zip(texts, labels):
             words[self.languages.index(label)].update(LETTERS.findall((text or "").lower()))
-        self.words = _log_shares(words, 3) if words else {}
+        self.words, self.shares = _log_shares(words, 3)
         self.grams = []
         for n in range(LONGEST, 0, -1):
             grams = [Counter() for _ in self.languages]
@@ -55,15 +57,15 @@ class Model:
                 for word, times in seen.items():
                     for gram in _grams(word, n):
                         count[gram] += times
-            self.grams.append((n, _log_shares(grams, 3) if words else {}))
+            self.grams.append((n, *_log_shares(grams, 3)))
 
     def word(self, word: str) -> np.ndarray:
         """Score of a word in each language."""
         if word in self.words:
-            return self.words[word]
-        for n, known in self.grams:
+            return self.shares[self.words[word]]
+        for n, known, shares in self.grams:
             if found := [known[g] for g in _grams(word, n) if g in known]:
-                return np.mean(found, axis=0)
+                return shares[found].sum(axis=0) / len(found)
         return np.zeros(len(self.languages))
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:

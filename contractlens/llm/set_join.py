@@ -272,3 +272,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataF
               .where("n > 1").select("node", "first"))
     return (rows.select("doc_id", "n_shingles", "node").join(firsts, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataFrame:
+    """The documents without those that link to a smaller id, with all their columns.
+
+    Where rows repeat an id, they stay if any of them would.
+    """
+    classes = near_duplicates(docs, shingle, least)
+    stays = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    gone = (classes.groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where("not stays")
+            .select(F.col("doc_id").alias("_gone")))
+    return docs.join(stored(gone, "near-duplicates"), F.col("doc_id") == F.col("_gone"), "left_anti")

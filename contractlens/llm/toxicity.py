@@ -1,10 +1,10 @@
 """Toxicity of documents by a factorization machine over hashed terms.
 
-Terms are the words of a document and their first five bytes, in lower case, each
-counted once.  Beside a weight, every term has a short vector; the product of two
+Terms are the words of a document and their beginnings, in lower case, each counted
+once.  Beside a weight, every term has a short vector; the product of two
 vectors is the weight of both terms together, so an insult next to the mention of
-a group can weigh more than the two alone.  Terms met in few training documents get
-no weight.
+a group can weigh more than the two alone.  Terms that are about as frequent in toxic
+as in other training documents get no weight.
 
 Defined results: a text without words, or a NULL text, scores as the bias says;
 without examples of both labels every score is 0.5.
@@ -21,7 +21,8 @@ from contractlens.llm.words import RunHasher, Words, by_slices, FOLDED_CODES
 
 BUCKETS = 1 << 20
 EXAMPLES = 4_000  # training documents for each label
-LEAST_DOCUMENTS = 4  # training documents that a term must occur in
+LEAST_CONTRAST = 4.0  # standard errors between a term's shares in toxic and other documents
+BEGINNINGS = (4, 6, 8)  # bytes
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,10 +30,13 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, fold_case=True)
     if not len(words.starts):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    starts = RunHasher(FOLDED_CODES[words.data]).runs(words.starts, np.minimum(words.starts + 5, words.ends))
-    hashes = np.concatenate([words.hashes, starts ^ np.uint64(1)])
-    keys = np.concatenate([words.doc, words.doc]) * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64)
-    keys = np.unique(keys)
+    hasher = RunHasher(FOLDED_CODES[words.data])
+    keys = [words.doc * BUCKETS + (words.hashes % np.uint64(BUCKETS)).astype(np.int64)]
+    for size in BEGINNINGS:
+        long = words.ends - words.starts > size
+        hashes = hasher.runs(words.starts[long], words.starts[long] + size) ^ np.uint64(size)
+        keys.append(words.doc[long] * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64))
+    keys = np.unique(np.concatenate(keys))
     return keys % BUCKETS, keys // BUCKETS
 
 
@@ -65,8 +69,11 @@ def train(sample: pa.Table, size: int = 4, epochs: int = 12, rate: float = 0.1,
     if len(set(labels)) < 2:
         return Model(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, size)), 0.0)
     docs = [terms(pa.array([text.as_py()], pa.string()))[0] for text in sample["text"].combine_chunks()]
-    buckets, counts = np.unique(np.concatenate(docs), return_counts=True)
-    known = buckets[counts >= LEAST_DOCUMENTS]
+    shares = [np.bincount(np.concatenate([d for d, own in zip(docs, labels) if own == label]), minlength=BUCKETS)
+              / (labels == label).sum() for label in (0, 1)]
+    both = np.clip((shares[0] + shares[1]) / 2, 1e-9, 1 - 1e-9)
+    error = np.sqrt(both * (1 - both) * (1 / np.bincount(labels)).sum())
+    known = np.flatnonzero(np.abs(shares[1] - shares[0]) > LEAST_CONTRAST * error)
     random = np.random.default_rng(1)
     model = Model(known, np.zeros(len(known)), random.normal(0, 0.001, (len(known), size)), 0.0)
     docs = [(at := model.place[d])[at >= 0] for d in docs]
