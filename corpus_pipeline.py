@@ -9,23 +9,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contractlens.llm import exact_dedup, packing
-from contractlens.llm.jobs import SEQUENCE_TOKENS, vocabulary_file
+from contractlens.llm import decontamination, exact_dedup, packing, quality, set_join
+from contractlens.llm.jobs import SEQUENCE_TOKENS, quality_model, vocabulary_file
 from contractlens.llm.storage import stored
 
 
+LEAST_QUALITY = 0.5
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are more likely bad than good."""
+    model = quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return docs.where(quality.score(model) >= LEAST_QUALITY)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of equal texts."""
     return exact_dedup.drop_copies(docs, keep="smallest")
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the smallest id of each group linked by 80 percent common 5-word shingles."""
+    return set_join.drop_near_duplicates(docs, shingle=5, least=80)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that contain a benchmark item."""
+    return decontamination.drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences."""
     return packing.pack(packing.token_pieces(docs, vocabulary_file(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 STAGES = [
+    ("quality classifier", drop_low_quality),
     ("exact dedup", drop_exact_copies),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("best-fit packing", pack_sequences),
 ]
 
