@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contractlens.llm.words import RunHasher, Words, batch_of, slices
@@ -120,16 +120,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = 0.15) -> Dat
     return leaks
 
 
+def _clean(items: Items) -> Column:
+    """Whether a text holds none of the items."""
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        keep, at = np.ones(len(texts), dtype=bool), 0
+        for part in slices([batch_of(text=texts)]):
+            keep[[at + d for d, _ in items.hits(part.column("text"))]] = False
+            at += part.num_rows
+        return pa.array(keep)
+
+    return clean("text")
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = 0.15) -> DataFrame:
     """The documents without any benchmark item, with all their columns."""
     for items in _blocks(benchmark, rate):
-        @F.arrow_udf("boolean")
-        def clean(texts: pa.Array, items: Items = items) -> pa.Array:
-            keep, at = np.ones(len(texts), dtype=bool), 0
-            for part in slices([batch_of(text=texts)]):
-                keep[[at + d for d, _ in items.hits(part.column("text"))]] = False
-                at += part.num_rows
-            return pa.array(keep)
-
-        docs = docs.where(clean("text"))
+        docs = docs.where(_clean(items))
     return docs

@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from contractlens.llm.words import batch_of, slices
+
 EXAMPLES = 250  # training documents for each language
 LONGEST = 4
 KNOWN_WORDS = 200_000  # unseen words whose scores a task remembers
@@ -49,46 +52,55 @@ class Model:
         words = [Counter() for _ in self.languages]
         for text, label in zip(texts, labels):
             words[self.languages.index(label)].update(LETTERS.findall((text or "").lower()))
-        self.words, self.shares = _log_shares(words, 3)
-        self.grams = []
+        self.words, shares = _log_shares(words, 3)
+        tables, self.grams = [np.zeros((1, len(words))), shares], []  # row 0 is for words without any known part
         for n in range(LONGEST, 0, -1):
             grams = [Counter() for _ in self.languages]
             for count, seen in zip(grams, words):
                 for word, times in seen.items():
                     for gram in _grams(word, n):
                         count[gram] += times
-            self.grams.append((n, *_log_shares(grams, 3)))
-
-    def word(self, word: str) -> np.ndarray:
-        """Score of a word in each language."""
+            known, shares = _log_shares(grams, 3)
+            self.grams.append((n, sum(map(len, tables)), known))
+            tables.append(shares)
+        self.table = np.concatenate(tables)
+        self.seen: dict[str, int] = {}
+        self.scores = np.zeros((0, len(words)))
+
+    def _rows(self, word: str) -> list[int]:
+        """Rows of the table whose mean is the score of a word."""
         if word in self.words:
-            return self.shares[self.words[word]]
-        for n, known, shares in self.grams:
-            if found := [known[g] for g in _grams(word, n) if g in known]:
-                return shares[found].sum(axis=0) / len(found)
-        return np.zeros(len(self.languages))
-
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        known: dict[str, int] = {}
-        rows: list[np.ndarray] = []
-        out = []
-        for text in texts:
-            found = LETTERS.findall((text or "").lower())
-            if not found or not self.languages:
-                out.append(("und", 0.0))
-                continue
-            if len(known) > KNOWN_WORDS:
-                known, rows = {}, []
-            new = set(found) - known.keys()
-            for word in new:
-                known[word] = len(rows)
-                rows.append(self.word(word))
-            counts = Counter(found)
-            total = np.array(list(counts.values())) @ np.array([rows[known[w]] for w in counts])
-            share = np.exp(total - total.max())
-            best = int(np.argmax(share))
-            out.append((self.languages[best], float(share[best] / share.sum())))
-        return out
+            return [1 + self.words[word]]
+        for n, first, known in self.grams:
+            if found := [first + known[g] for g in _grams(word, n) if g in known]:
+                return found
+        return [0]
+
+    def _learn(self, words: set[str]) -> None:
+        new = list(words - self.seen.keys())
+        if new:
+            rows = [self._rows(word) for word in new]
+            sizes = np.array([len(r) for r in rows])
+            total = np.add.reduceat(self.table[np.fromiter(chain.from_iterable(rows), np.int64)], np.cumsum(sizes) - sizes)
+            self.seen.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
+            self.scores = np.concatenate([self.scores, total / sizes[:, None]])
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        """Best language of every text, and its probability."""
+        words = [LETTERS.findall((text or "").lower()) if self.languages else [] for text in texts]
+        sizes = np.array([len(w) for w in words])
+        languages, scores = ["und"] * len(texts), [0.0] * len(texts)
+        if some := np.flatnonzero(sizes).tolist():
+            if len(self.seen) > KNOWN_WORDS:
+                self.seen, self.scores = {}, self.scores[:0]
+            self._learn(set().union(*words))
+            at = np.fromiter(map(self.seen.__getitem__, chain.from_iterable(words)), np.int64)
+            total = np.add.reduceat(self.scores[at], (np.cumsum(sizes) - sizes)[some])
+            share = np.exp(total - total.max(axis=1, keepdims=True))
+            share /= share.sum(axis=1, keepdims=True)
+            for i, best, row in zip(some, share.argmax(axis=1).tolist(), share):
+                languages[i], scores[i] = self.languages[best], float(row[best])
+        return languages, scores
 
 
 def identify(model: Model, text: str = "text") -> Column:
@@ -97,7 +109,11 @@ def identify(model: Model, text: str = "text") -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def identified(texts: pa.Array) -> pa.Array:
-        languages, scores = zip(*model.predict(texts.to_pylist())) if len(texts) else ((), ())
+        languages, scores = [], []
+        for part in slices([batch_of(text=texts)]):
+            found = model.predict(part.column("text").to_pylist())
+            languages += found[0]
+            scores += found[1]
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                                           fields=list(kind))
 
