@@ -191,8 +191,9 @@ def match_rank(x: Column | str, term: str) -> Column:
 
 def word_array(text: Column | str) -> Column:
     """Lower-case words of a text: maximal runs of Unicode letters and digits."""
-    words = F.split(F.lower(col_of(text)), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(F.filter(words, lambda w: w != F.lit("")))
+    # Lower-casing can add marks (as for a dotted capital I), so the text is split before.
+    words = F.filter(F.split(col_of(text), r"[^\p{L}\p{N}]+"), lambda w: w != F.lit(""))
+    return F.array_distinct(F.transform(words, F.lower))
 
 
 def term_array(terms: Iterable[str]) -> Column:

@@ -33,9 +33,12 @@ CSV_OPTIONS = {
 }
 
 
+NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"  # keeps microseconds
+
+
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV files with one header line each into a new folder ``path``."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS, timestampNTZFormat=NTZ_FORMAT).csv(path)
 
 
 # Quoted empty fields are read as this marker and turned back into "" afterwards;
@@ -56,7 +59,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def json_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write JSON Lines, one object per row, NULLs written as ``null``, into a new folder ``path``."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    df.write.mode(mode).option("ignoreNullFields", "false").option("timestampNTZFormat", NTZ_FORMAT).json(path)
 
 
 def json_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
