@@ -227,11 +227,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataF
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
     """
     nodes = stored(_nodes(docs, shingle, least), "shingle-nodes")
-    marks = nodes.select("node", "n_shingles", F.explode("signatures").alias("signature"))
+    # Most signatures occur once, so only what they need travels with them.
+    marks = nodes.select("node", F.explode("signatures").alias("signature"))
     often = marks.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
     groups = marks.join(often, "signature").distinct()
     counts = groups.groupBy("signature").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    groups = stored(groups.join(counts, "signature"), "shared-fragments")
+    sizes = nodes.select("node", "n_shingles").distinct()
+    groups = stored(groups.join(counts, "signature").join(sizes, "node"), "shared-fragments")
 
     compared = groups.select("node").distinct()
     readers = nodes.join(compared, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
