@@ -88,10 +88,10 @@ def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: s
     """
     if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
-    counts = big.groupBy(big_key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = big.select(F.count(F.lit(1))).scalar()
+    counts = materialize(big.groupBy(big_key).agg(F.count(F.lit(1)).alias("_rows")))
+    total = counts.select(F.sum("_rows")).scalar()
     hot_keys = counts.where(F.col("_rows") > total * F.lit(hot_share)).select(F.col(big_key).alias("_hot"))
-    hot_keys = F.broadcast(hot_keys.limit(int(1 / hot_share) + 1))
+    hot_keys = F.broadcast(hot_keys)
     hot_rows = big.join(hot_keys, big[big_key] == hot_keys["_hot"], "left_semi")
     cold_rows = big.join(hot_keys, big[big_key] == hot_keys["_hot"], "left_anti")
     hot_dim = F.broadcast(small.join(hot_keys, small[small_key] == hot_keys["_hot"], "left_semi"))

@@ -1,9 +1,8 @@
 """Table maintenance: scoping, change-feed merges, clustered layout, ingest and stored summaries.
 
-These jobs write tables.  Every write goes to a new folder given by the caller
-and uses Spark's job commit protocol, so a failed job leaves no partial output
-visible; a rerun or a restart after a stop writes the same table into a fresh
-folder.  Nothing is overwritten or removed unless the caller asks for it.
+These jobs write tables.  Ingested tables and summaries are published run by run
+(see ``publishing``), so a job can be restarted on the same target after a stop;
+the other writes need a new folder.  Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
@@ -11,15 +10,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from contractlens.operators import status as st
-from contractlens.operators.common import filter_members, materialize, ntz
+from contractlens.operators.common import ntz
 from contractlens.operators.managers import manager_directory, manager_name_map
 from contractlens.operators.ordering import with_position
+from contractlens.operators.publishing import latest_run, new_run, record_run
 from contractlens.sources.schemas import (
     AMOUNT, CONTRACT, CONTRACT_BUSINESS_COLUMNS, CONTRACT_COLUMNS, SUM_AMOUNT,
 )
@@ -33,6 +32,18 @@ METADATA_FIELDS = StructType([
 ])
 
 
+def json_fields(text: str, fields: StructType) -> Column:
+    """Fields of a JSON object; NULL unless the whole text is valid JSON.
+
+    The parser stops at the end of the first value, so the text is also read as the
+    first of two array elements: anything after the value then breaks the array.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parts = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(',"end"]')), "array<string>", strict)
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "end")
+    return F.when(whole, F.from_json(text, fields, strict))
+
+
 def scope_records(contract: DataFrame, metadata: DataFrame, tenant: str | None = None,
                   owner: str | None = None, table: str = "contract") -> DataFrame:
     """Contracts visible to a tenant or owner, soft-deleted records removed, metadata fields exposed.
@@ -43,7 +54,7 @@ def scope_records(contract: DataFrame, metadata: DataFrame, tenant: str | None =
     """
     meta = metadata.where(F.col("table_name") == table).select(
         F.col("record_id").alias("_rid"), "deleted_at", "tenant_id", "record_owner",
-        F.from_json("metadata", METADATA_FIELDS).alias("_m"))
+        json_fields("metadata", METADATA_FIELDS).alias("_m"))
     scoped = tenant is not None or owner is not None
     keyed = contract.where(F.col(ID).isNotNull())
     joined = keyed.join(meta, keyed[ID] == meta["_rid"], "inner" if scoped else "left")
@@ -127,17 +138,29 @@ def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> Dat
     return df.sparkSession.read.schema(CONTRACT).parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, key: str = "co_contractmanager",
-                    sort: str = "co_datesigned", buckets: int = 16) -> DataFrame:
-    """Lay a table out in ``buckets`` groups by ``key``, sorted by ``sort`` in each group.
+# Sizes of a clustered table: rows per group of keys, and rows per file.
+BUCKET_ROWS = 50_000_000
+FILE_ROWS = 2_000_000
+BUCKETS = (16, 100_000)  # fewest, and the most that Spark accepts
+
 
-    Every write task sorts its own rows by bucket and ``sort`` and writes one
-    file per bucket it holds, so a hot key never funnels through one task.  The
-    table is registered in the session catalog; the rows read back equal the
-    input exactly.
+def write_clustered(df: DataFrame, path: str, key: str = "co_contractmanager",
+                    sort: str = "co_datesigned", buckets: int | None = None) -> DataFrame:
+    """Lay a table out in groups by ``key``, sorted by ``sort`` in each group.
+
+    The number of groups follows from the number of rows unless it is given.  Rows
+    are dealt to the write tasks by ranges of group and ``sort``, so the files of a
+    group follow one another in ``sort``, their number depends on the rows alone,
+    and a hot key is spread over many tasks.  The table is registered in the
+    session catalog; the rows read back equal the input exactly.
     """
+    rows = df.count()
+    buckets = buckets or min(max(BUCKETS[0], -(-rows // BUCKET_ROWS)), BUCKETS[1])
+    # The same function of the key as Spark's own bucketing; the last column only parts ties.
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    dealt = df.repartitionByRange(max(buckets, -(-rows // FILE_ROWS)), bucket, F.col(sort), F.xxhash64(*df.columns))
     name = f"clustered_{uuid.uuid4().hex[:12]}"
-    (df.write.format("parquet").mode("errorifexists").option("path", path)
+    (dealt.write.format("parquet").mode("errorifexists").option("path", path)
        .bucketBy(buckets, key).sortBy(sort).saveAsTable(name))
     return df.sparkSession.table(name)
 
@@ -158,29 +181,46 @@ def split_for_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def contract_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
-                    mode: str = "errorifexists") -> DataFrame:
+def contract_ingest(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
     """Load raw contract files with the declared schema and write the clean table by signing year.
 
-    A value that does not fit its declared type fails the read.  Each output is
-    written whole under the commit protocol into a new folder, so a rerun (or a
-    restart after a stop) into fresh folders gives the same tables.
+    A value that does not fit its declared type fails the read.  Each run writes
+    both outputs whole and is recorded last, so running again on the same target,
+    also after a stop, gives the same table.
     """
-    raw = spark.read.schema(CONTRACT).parquet(source)
-    clean, bad = split_for_ingest(raw)
-    bad.write.mode(mode).parquet(quarantine)
-    clean.write.mode(mode).partitionBy("signed_year").parquet(target)
-    return spark.read.schema(INGEST_SCHEMA).parquet(target).select(*INGEST_SCHEMA.fieldNames())
+    clean, bad = split_for_ingest(spark.read.schema(CONTRACT).parquet(source))
+    run, number = new_run(), latest_run(spark, target)[1] + 1
+    bad.write.parquet(f"{quarantine}/{run}")
+    clean.write.partitionBy("signed_year").parquet(f"{target}/{run}")
+    record_run(spark, target, run, number)
+    return read_ingested(spark, target)
+
+
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """The clean table of the last finished ingest."""
+    path = f"{target}/{latest_run(spark, target)[0]}"
+    return spark.read.schema(INGEST_SCHEMA).parquet(path).select(*INGEST_SCHEMA.fieldNames())
+
+
+def read_quarantined(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
+    """The rows that the last finished ingest into ``target`` set aside."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{quarantine}/{latest_run(spark, target)[0]}")
 
 
 # ---------------------------------------------------------------------------
 # Stored manager x status summaries with partial refresh.
 
-def summary_base(contract: DataFrame, managers: Sequence[str] | None = None) -> DataFrame:
+def _is_one_of(managers: Sequence[str | None]) -> Column:
+    """Whether a row belongs to a listed manager; None stands for the rows without one."""
+    named = F.col(st.M).isin([m for m in dict.fromkeys(managers) if m is not None])
+    return (F.col(st.M).isNotNull() & named) | (F.col(st.M).isNull() & F.lit(None in managers))
+
+
+def summary_base(contract: DataFrame, managers: Sequence[str | None] | None = None) -> DataFrame:
     """Positive contracts per (manager, status) with count, value, min and max amount."""
     rows = st.positive_contracts(contract)
     if managers is not None:
-        rows = filter_members(rows, st.M, managers)
+        rows = rows.where(_is_one_of(managers))
     return rows.groupBy(st.M, st.S).agg(
         F.count(F.lit(1)).alias("contract_count"),
         F.sum(st.A).cast(SUM_AMOUNT).alias("total_value"),
@@ -202,41 +242,27 @@ def summary_from_base(base: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        row = spark.read.parquet(path).agg(F.max("version")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row[0] is None else int(row[0])
-
-
 def refresh_summaries(contract: DataFrame, employee: DataFrame, store: str,
-                      managers: Sequence[str] | None = None, top_n: int = 20) -> DataFrame:
+                      managers: Sequence[str | None] | None = None, top_n: int = 20) -> DataFrame:
     """Materialise the manager x status base and the tables derived from it.
 
     Without ``managers`` the base is rebuilt from all contracts.  With a list,
     only those managers' groups are recomputed from the current contracts (the
-    scan prunes to them); their old groups, emptied ones included, are
-    replaced and every other group is carried over.  Each run writes a new
-    version of the base and of every derived table, so readers of an older
-    version are never disturbed and a failed run leaves the last version
-    intact.  Returns the new base.
+    scan prunes to them; None names the contracts without a manager); their old
+    groups, emptied ones included, are replaced and every other group is carried
+    over.  All tables of a run become visible together once it has finished; a
+    run that fails leaves the tables before it in place.  Returns the new base.
     """
     spark = contract.sparkSession
-    base_path = f"{store}/base"
-    previous = _latest_version(spark, base_path)
-    version = 0 if previous is None else previous + 1
+    previous, number = latest_run(spark, store)
     if managers is None or previous is None:
         base = summary_base(contract)
     else:
-        chosen = list(dict.fromkeys(managers))
-        old = spark.read.parquet(base_path).where(F.col("version") == previous).drop("version")
-        kept = old.where(~F.coalesce(F.col(st.M).isin(chosen), F.lit(False))) if chosen else old
-        base = kept.unionByName(summary_base(contract, chosen))
-        # Cut the lineage to the previous version before writing the next one.
-        base = materialize(base)
-    base.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(base_path)
-    stored = spark.read.parquet(base_path).where(F.col("version") == version).drop("version")
+        old = spark.read.parquet(f"{store}/{previous}/base")
+        base = old.where(~_is_one_of(managers)).unionByName(summary_base(contract, managers))
+    run = new_run()
+    base.write.parquet(f"{store}/{run}/base")
+    stored = spark.read.parquet(f"{store}/{run}/base")
     derived = {
         "top_managers": st._activity_ranking(st._per_manager(stored), employee, top_n),
         "manager_directory": manager_directory(employee),
@@ -245,14 +271,11 @@ def refresh_summaries(contract: DataFrame, employee: DataFrame, store: str,
         "distinct_statuses": with_position(stored.select(st.S).distinct(), [F.col(st.S).asc_nulls_first()]),
     }
     for name, df in derived.items():
-        df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(
-            f"{store}/{name}")
+        df.write.parquet(f"{store}/{run}/{name}")
+    record_run(spark, store, run, number + 1)
     return stored.select(st.M, st.S, "contract_count", "total_value")
 
 
 def read_summary(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """The latest version of a stored summary table."""
-    path = f"{store}/{name}"
-    version = _latest_version(spark, path)
-    return spark.read.parquet(path).where(F.col("version") == version).drop("version")
-
+    """A stored summary table as the last finished run left it."""
+    return spark.read.parquet(f"{store}/{latest_run(spark, store)[0]}/{name}")

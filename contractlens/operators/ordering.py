@@ -37,7 +37,7 @@ def _as_cols(order: Sequence[Column | str]) -> list[Column]:
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """Add a 1-based ``name`` column numbering the rows in ``order``.
 
     The ordering should be total (end it with a key); rows that tie on every
@@ -57,10 +57,22 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     # One row per partition: a bounded broadcast.
     return (
         ranged.join(F.broadcast(offsets), _PART)
-        .select(*cols, (F.col("_rank_offset") + local + F.lit(1)).cast("int").alias(name))
+        .select(*cols, (F.col("_rank_offset") + local + F.lit(1)).cast(dtype).alias(name))
     )
 
 
+def sorted_table(df: DataFrame, by: Sequence[str], ascending: bool = True, n: int | None = None) -> DataFrame:
+    """Rows numbered in the order of the columns ``by``, missing values last either way.
+
+    Ties are ordered by the other columns from left to right, so the numbering does
+    not depend on how the rows are stored.  With ``n``, only the first ``n`` rows.
+    """
+    order = [F.col(c).asc_nulls_last() if ascending else F.col(c).desc_nulls_last() for c in by]
+    order += [F.col(c).asc_nulls_last() for c in df.columns if c not in by]
+    rows = df if n is None else df.orderBy(*order).limit(n)
+    return with_position(rows, order, dtype="long").select("position", *df.columns)
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
                     keys: Sequence[str] = (), partitions: int | None = None,
                     count_name: str | None = None, distinct_name: str | None = None) -> DataFrame:

@@ -211,10 +211,10 @@ def key_audit(contract: DataFrame, customer: DataFrame, employee: DataFrame) ->
         return [F.lit(check).alias("check"), key.cast("string").alias("key_value"), count.cast("long").alias("row_count")]
 
     ids = contract.groupBy("co_contractid").agg(F.count(F.lit(1)).alias("_n"))
-    null_ids = ids.where(F.col("co_contractid").isNull() & (F.col("_n") > 0)).select(
-        *finding("null_contract_id", F.lit(None), F.col("_n")))
-    dup_ids = ids.where(F.col("co_contractid").isNotNull() & (F.col("_n") > 1)).select(
-        *finding("duplicate_contract_id", F.col("co_contractid"), F.col("_n")))
+    missing = F.col("co_contractid").isNull()
+    bad_ids = ids.where(missing | (F.col("_n") > 1)).select(
+        F.when(missing, "null_contract_id").otherwise("duplicate_contract_id").alias("check"),
+        F.col("co_contractid").alias("key_value"), F.col("_n").alias("row_count"))
     cust_keys = customer.groupBy("c_custkey").agg(F.count(F.lit(1)).alias("_n"))
     dup_cust = cust_keys.where(F.col("_n") > 1).select(
         *finding("duplicate_customer_key", F.col("c_custkey"), F.col("_n")))
@@ -228,4 +228,4 @@ def key_audit(contract: DataFrame, customer: DataFrame, employee: DataFrame) ->
     known = cust_keys.select(F.col("c_custkey").alias("_k"))
     orphan_cust = cust_refs.join(known, cust_refs["co_custkey"] == known["_k"], "left_anti").select(
         *finding("orphan_customer", F.col("co_custkey"), F.col("_n")))
-    return null_ids.unionByName(dup_ids).unionByName(dup_cust).unionByName(orphan_mgr).unionByName(orphan_cust)
+    return bad_ids.unionByName(dup_cust).unionByName(orphan_mgr).unionByName(orphan_cust)

@@ -1,15 +1,14 @@
 """Pivots and dense matrices.
 
-A dense matrix has one cell for every (row key, column key) pair.  It is built
-the way a spreadsheet pivot is: pivot on the column key with explicit labels,
-fill gaps with zero, then unpivot back to long form.  Only the column labels
-(statuses, years, countries, regions: short lists) are gathered on the driver,
-and their number is checked; the row keys stay distributed.  No cross join is
-needed.
+A dense matrix has one cell for every (row key, column key) pair, in long form.
+Each row key gathers its own cells and adds a zero for every column key that it
+lacks; there is no limit on the number of either, and no cross join.  A pivot table
+has one column per label, so its labels are gathered on the driver first.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -67,27 +66,33 @@ def pivot_table(df: DataFrame, index: str | Sequence[str], columns: str, values:
     wide = _pivot_positional(rows, index, columns, values, labels, func)
     cells = [F.col(f"_cell{i}") if fill is None else F.coalesce(F.col(f"_cell{i}"), F.lit(fill))
              for i in range(len(labels))]
-    return wide.select(*index, *[c.alias(str(label)) for c, label in zip(cells, labels)])
+    return wide.select(*index, *[c.alias(name) for c, name in zip(cells, _column_names(labels, index))])
+
+
+def _column_names(labels: Sequence, taken: Sequence[str]) -> list[str]:
+    """Names that differ even when case is ignored, as writers need; repeats get a number."""
+    uses, names = Counter(name.lower() for name in taken), []
+    for label in labels:
+        name = str(label) or "(blank)"
+        uses[name.lower()] += 1
+        names.append(name if uses[name.lower()] == 1 else f"{name} ({uses[name.lower()]})")
+    return names
 
 
 def dense_matrix(df: DataFrame, row_key: str, col_key: str, value: str,
-                 value_type: DataType = SUM_AMOUNT) -> DataFrame:
+                 value_type: DataType = SUM_AMOUNT, columns: DataFrame | None = None) -> DataFrame:
     """Long form of the full ``row_key x col_key`` grid; absent or NULL cells are 0.
 
-    Values are summed per cell and stay exact decimals.
+    Values are summed per cell and stay exact decimals.  The column keys are those
+    of ``df``, or of ``columns`` where that has more of them.
     """
     rows = shared(df).where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
-    labels = pivot_labels(rows, col_key)
-    if not labels:
-        return rows.select(row_key, col_key, F.col(value).cast(value_type).alias(value))
-    wide = _pivot_positional(rows, [row_key], col_key, value, labels, "sum")
-    col_type = df.schema[col_key].dataType
-    cells = F.array(*[
-        F.struct(F.lit(label).cast(col_type).alias(col_key),
-                 F.coalesce(F.col(f"_cell{i}"), F.lit(0)).cast(value_type).alias(value))
-        for i, label in enumerate(labels)
-    ])
-    return wide.select(row_key, F.inline(cells))
+    labels = (rows if columns is None else columns).select(F.collect_set(col_key)).scalar()
+    cells = rows.groupBy(row_key, col_key).agg(F.coalesce(F.sum(value), F.lit(0)).cast(value_type).alias(value))
+    own = cells.groupBy(row_key).agg(F.collect_list(F.struct(col_key, value)).alias("_cells")).withColumn("_all", labels)
+    gaps = F.transform(F.array_except("_all", F.col("_cells").getField(col_key)),
+                       lambda label: F.struct(label.alias(col_key), F.lit(0).cast(value_type).alias(value)))
+    return own.select(row_key, F.inline(F.concat("_cells", gaps)))
 
 
 def unpivot_matrix(wide: DataFrame, id_col: str, category: str, value: str) -> DataFrame:
@@ -106,15 +111,17 @@ def status_matrix_wide(totals: DataFrame) -> DataFrame:
     return pivot_table(totals, "co_contractmanager", "co_status", "total_value")
 
 
-def customer_year_pivot(cy: DataFrame) -> DataFrame:
-    """Dense customer-name x year matrix in long form, gaps and NULL values 0."""
-    return dense_matrix(cy, "c_name", "contract_year", "total_contract_value", SUM_AMOUNT).select(
-        "c_name", "contract_year", "total_contract_value")
+def customer_year_pivot(cy: DataFrame, years: DataFrame | None = None) -> DataFrame:
+    """Dense customer-name x year matrix in long form, gaps and NULL values 0.
+
+    ``years`` may name a table whose years are shown even where ``cy`` lacks them.
+    """
+    return dense_matrix(cy, "c_name", "contract_year", "total_contract_value", SUM_AMOUNT, years)
 
 
-def country_year_pivot(ny: DataFrame) -> DataFrame:
-    """Dense year x country matrix in long form, gaps and NULL values 0."""
-    grid = dense_matrix(ny, "contract_year", "country_name", "total_contract_value", SUM_AMOUNT)
+def country_year_pivot(ny: DataFrame, years: DataFrame | None = None) -> DataFrame:
+    """Dense year x country matrix in long form, gaps and NULL values 0; ``years`` as above."""
+    grid = dense_matrix(ny, "country_name", "contract_year", "total_contract_value", SUM_AMOUNT, years)
     return grid.select("contract_year", "country_name", F.col("total_contract_value").alias("total_value"))
 
 

@@ -52,3 +52,23 @@ def keyword_search(contract: DataFrame, terms: Sequence[str], n: int | None = No
     ).where(F.col(text).isNotNull() & (F.col("matched_terms") > 0))
     ordered = found.orderBy(F.col("matched_terms").desc(), F.col(key).asc_nulls_first())
     return ordered.limit(n) if n is not None else ordered
+
+
+def catalog_search(sources: dict[str, tuple[DataFrame, str, Sequence[str]]], terms: Sequence[str],
+                   n: int | None = None) -> DataFrame:
+    """Rows of several tables that contain whole-word terms in any of their searched columns.
+
+    ``sources`` maps a name to (table, id column, text columns).  The words of a
+    row are those of all its text columns together; NULL has none.  With ``n``, the
+    rows with the most distinct terms, ties by source and id (NULL last).
+    """
+    wanted = term_array(terms)
+    found = None
+    for name, (table, key, texts) in sources.items():
+        words = word_array(F.concat_ws(" ", *texts))
+        rows = table.select(F.lit(name).alias("source"), F.col(key).cast("string").alias("record_id"),
+                            F.size(F.array_intersect(words, wanted)).alias("matched_terms")).where("matched_terms > 0")
+        found = rows if found is None else found.unionByName(rows)
+    if n is None:
+        return found
+    return found.orderBy(F.col("matched_terms").desc(), "source", F.col("record_id").asc_nulls_last()).limit(n)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from contractlens.functions.expressions import ratio
 from contractlens.operators.filters import date_preset_ranges, positive_contracts
@@ -93,17 +94,24 @@ def approx_amount_quantiles(contract: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def approx_distinct_counts(contract: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(contract: DataFrame, precision: int = 14) -> DataFrame:
     """Approximate distinct customers and statuses per manager over positive contracts.
 
-    HyperLogLog++ sketches merge across partitions, so no manager's keys are
-    gathered in one place; small counts are exact.
+    HyperLogLog sketches merge across partitions, so no manager's keys are gathered
+    in one place.  A sketch lists its values while they are few: small counts are
+    exact, and small groups take little memory.  ``precision`` is the logarithm of a
+    sketch's size; 14 gives a standard error of 0.8 %.
     """
+    def distinct(column: str):
+        # Hashed first, because sketches skip empty strings.
+        value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)), F.lit(0)).cast("long")
+
     rows = positive_contracts(contract).where(F.col("co_contractmanager").isNotNull())
     return rows.groupBy("co_contractmanager").agg(
         F.count(F.lit(1)).alias("contract_count"),
-        F.approx_count_distinct("co_custkey", rsd).alias("approx_customers"),
-        F.approx_count_distinct("co_status", rsd).alias("approx_statuses"),
+        distinct("co_custkey").alias("approx_customers"),
+        distinct("co_status").alias("approx_statuses"),
     )
 
 
@@ -121,6 +129,13 @@ AGGREGATE_FUNCTIONS = {
 }
 
 
+def sum_by_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum of every numeric column per group, 0 without a value; rows with a NULL key are dropped."""
+    rows = df.dropna(subset=list(keys))
+    numeric = [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in keys]
+    return rows.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in numeric])
+
+
 def aggregate_by_name(df: DataFrame, keys: Sequence[str], value: str, func: str = "sum") -> DataFrame:
     """One named statistic of ``value`` per group (sum, mean, min, max, count, size,
     nunique, median, std or var); rows with a NULL key are dropped."""

@@ -72,7 +72,8 @@ def run_growth_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def run_country_report(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    report = country_report(t.contract, t.customer_master, t.country, t.country_coords, t.region_lookup)
+    report = country_report(t.contract, t.customer_master, t.country, t.country_coords, t.region_lookup,
+                            persist=False)
     return report["values"]
 
 

@@ -94,7 +94,7 @@ def run_customer_year_lookback(spark: SparkSession, root: str) -> DataFrame:
 
 def run_customer_report(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return customer_report(t.contract, t.customer_master)["values"]
+    return customer_report(t.contract, t.customer_master, persist=False)["values"]
 
 
 def run_name_search(spark: SparkSession, root: str) -> DataFrame:

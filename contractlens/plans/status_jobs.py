@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contractlens.operators import status as st
-from contractlens.operators.reshape import status_pivot
+from contractlens.operators.reshape import status_matrix_wide, status_pivot
 from contractlens.plans.reports import status_report
 from contractlens.sources.tables import load_tables
 
@@ -79,6 +79,11 @@ def run_status_pivot(spark: SparkSession, root: str) -> DataFrame:
     return status_pivot(st.manager_status_totals(load_tables(spark, root).contract))
 
 
+def run_status_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Contract value per manager with one column per status, as a dashboard shows it."""
+    return status_matrix_wide(st.manager_status_totals(load_tables(spark, root).contract))
+
+
 def run_status_distribution(spark: SparkSession, root: str) -> DataFrame:
     return st.status_distribution(st.manager_status_totals(load_tables(spark, root).contract))
 
@@ -97,7 +102,7 @@ def run_manager_range_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def run_status_report(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return status_report(t.contract, t.employee)["totals"]
+    return status_report(t.contract, t.employee, persist=False)["totals"]
 
 
 _POSITIVE = "pos AS (SELECT * FROM contract WHERE co_amount > 0)"

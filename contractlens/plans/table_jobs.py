@@ -19,12 +19,13 @@ from contractlens.operators import reshape, search, sets
 from contractlens.operators import statistics as sx
 from contractlens.operators import status as st
 from contractlens.operators.filters import filter_signed_between
+from contractlens.operators.ordering import sorted_table
 from contractlens.plans.defaults import AS_OF
 from contractlens.plans.manager_jobs import manager_stats
 from contractlens.session import scratch_path
 from contractlens.sources import files
 from contractlens.sources.schemas import CONTRACT, CONTRACT_BUSINESS_COLUMNS, CONTRACT_COLUMNS, CUSTOMER_MASTER
-from contractlens.sources.tables import load_tables, table_path
+from contractlens.sources.tables import load_tables, table_path, table_scan
 
 SIGNED_START, SIGNED_END = dt.datetime(2024, 1, 1), dt.datetime(2025, 6, 30, 23, 59, 59)
 KEYWORDS = ["security", "Cloud", "facilities", "naïve", "security"]
@@ -170,9 +171,11 @@ def run_contract_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Contract rows that the change feed alters; rows whose id it does not name cannot differ."""
     t = load_tables(spark, root)
-    snapshot = mt.contract_upsert(t.contract, t.contract_changes, AS_OF)
-    return sets.multiset_diff(t.contract, snapshot, CONTRACT_COLUMNS)
+    named = t.contract_changes.select("co_contractid").distinct()
+    before = t.contract.join(named, "co_contractid", "left_semi").select(*CONTRACT_COLUMNS)
+    return sets.multiset_diff(before, mt.contract_upsert(before, t.contract_changes, AS_OF), CONTRACT_COLUMNS)
 
 
 def run_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -182,6 +185,29 @@ def run_summary_refresh(spark: SparkSession, root: str) -> DataFrame:
     return mt.refresh_summaries(t.contract, t.employee, store, REFRESHED_MANAGERS)
 
 
+def run_sorted_table(spark: SparkSession, root: str) -> DataFrame:
+    """All contracts numbered by signing time, for paging."""
+    return sorted_table(load_tables(spark, root).contract, ["co_datesigned"])
+
+
+def run_grouped_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Every numeric contract column summed by contract and renewal type."""
+    return sx.sum_by_group(load_tables(spark, root).contract, ["co_contracttype", "co_renewaltype"])
+
+
+CATALOG_TERMS = ("logistics", "services", "gear", "énergie")
+
+
+def run_catalog_search(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts, customers and parts whose title or name holds a search term."""
+    t = load_tables(spark, root)
+    return search.catalog_search({
+        "contract": (t.contract, "co_contractid", ["co_title"]),
+        "customer": (t.customer_master, "c_custkey", ["c_name"]),
+        "part": (table_scan(spark, "part", root), "p_partkey", ["p_name"]),
+    }, CATALOG_TERMS)
+
+
 # -- SQL restatements ------------------------------------------------------------
 
 _AS_OF = AS_OF.strftime("%Y-%m-%d %H:%M:%S")
@@ -452,3 +478,23 @@ SELECT co_contractmanager, co_status, count(*) AS contract_count,
        CAST(sum(co_amount) AS DECIMAL(20,0)) AS total_value
 FROM contract WHERE co_amount > 0 GROUP BY co_contractmanager, co_status
 """
+
+SORTED_TABLE_SQL = f"""
+SELECT row_number() OVER (ORDER BY co_datesigned NULLS LAST, {", ".join(
+    f"{c} NULLS LAST" for c in CONTRACT_COLUMNS if c != "co_datesigned")}) AS position, * FROM contract"""
+
+GROUPED_SUMS_SQL = """
+SELECT co_contracttype, co_renewaltype, CAST(coalesce(sum(co_amount), 0) AS DECIMAL(20,0)) AS co_amount,
+       CAST(coalesce(sum(co_term), 0) AS BIGINT) AS co_term
+FROM contract WHERE co_contracttype IS NOT NULL AND co_renewaltype IS NOT NULL GROUP BY 1, 2"""
+
+CATALOG_SEARCH_SQL = f"""
+WITH texts AS (
+  SELECT 'contract' AS source, co_contractid AS record_id, co_title AS text FROM contract
+  UNION ALL SELECT 'customer', c_custkey, c_name FROM customer_master
+  UNION ALL SELECT 'part', CAST(p_partkey AS VARCHAR), p_name FROM part),
+found AS (
+  SELECT source, record_id, CAST(len(list_intersect(
+    list_transform(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}]+'), lambda w: lower(w)),
+    {list(CATALOG_TERMS)})) AS INTEGER) AS matched_terms FROM texts WHERE text IS NOT NULL)
+SELECT * FROM found WHERE matched_terms > 0"""

@@ -3,10 +3,13 @@
 All three read files with a declared schema as they arrive and keep their
 progress in a checkpoint folder, so a stopped job restarted on the same folder
 neither loses nor repeats input.  Outputs are written per micro-batch attempt
-into a new folder under the batch id (a replayed batch writes a second,
-identical attempt and readers use one committed attempt per batch), or through
+into a new folder and recorded once complete (a replayed batch writes a second,
+identical attempt and readers use one recorded attempt per batch), or through
 Spark's file sink, whose commit log makes every batch visible exactly once.
 
+By default a job ends when the files present at its start are processed; pass
+``trigger={"processingTime": "1 minute"}`` to keep it running.
+
 Stateful parts (running totals, seen rows, latest change per id) live in
 Spark's state store.  The state grows with the number of keys, so large
 deployments should use the RocksDB provider (see ``session.RECOMMENDED_CONF``).
@@ -14,17 +17,17 @@ deployments should use the RocksDB provider (see ``session.RECOMMENDED_CONF``).
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contractlens.operators import maintenance as mt
 from contractlens.operators.filters import positive_contracts
+from contractlens.operators.publishing import new_run, record_run, recorded_runs
 from contractlens.sources.schemas import CONTRACT, CONTRACT_CHANGES, CONTRACT_COLUMNS, SUM_AMOUNT
 
 BATCH = "batch_id"
+UNTIL_DONE = {"availableNow": True}
 
 
 def _file_stream(spark: SparkSession, schema, source: str, max_files: int | None) -> DataFrame:
@@ -36,16 +39,16 @@ def _file_stream(spark: SparkSession, schema, source: str, max_files: int | None
 
 def _publish_batches(output: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Each attempt gets its own folder; nothing earlier is touched.
-        batch.write.mode("errorifexists").parquet(f"{output}/{BATCH}={batch_id}/attempt=a{uuid.uuid4().hex}")
+        run = new_run()
+        batch.write.parquet(f"{output}/rows/{BATCH}={batch_id}/run={run}")
+        record_run(batch.sparkSession, output, run, batch_id)
     return publish
 
 
 def _published(spark: SparkSession, output: str) -> DataFrame:
-    """Published rows, one committed attempt per batch (replays are identical)."""
-    rows = spark.read.parquet(output)
-    chosen = rows.groupBy(BATCH).agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), [BATCH, "attempt"]).drop("attempt")
+    """Published rows, one finished attempt per batch (replays are identical)."""
+    chosen = recorded_runs(spark, output).groupBy(F.col("number").alias(BATCH)).agg(F.min("run").alias("run"))
+    return spark.read.parquet(f"{output}/rows").join(chosen, [BATCH, "run"]).drop("run")
 
 
 def _latest_published(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -57,12 +60,11 @@ def _latest_published(spark: SparkSession, output: str, keys: list[str], values:
 # -- running manager x status totals ---------------------------------------------
 
 def start_status_totals(spark: SparkSession, source: str, output: str, checkpoint: str,
-                        max_files: int | None = None) -> StreamingQuery:
+                        max_files: int | None = None, trigger: dict = UNTIL_DONE) -> StreamingQuery:
     """Keep positive-contract totals per (manager, status) up to date as files arrive.
 
     Every micro-batch publishes the groups it changed; ``read_status_totals``
-    returns the latest published value per group.  Runs until the files present
-    at start are processed.
+    returns the latest published value per group.
     """
     rows = _file_stream(spark, CONTRACT, source, max_files)
     totals = (
@@ -72,34 +74,42 @@ def start_status_totals(spark: SparkSession, source: str, output: str, checkpoin
         .agg(F.count(F.lit(1)).alias("contract_count"), F.sum("co_amount").cast(SUM_AMOUNT).alias("total_value"))
     )
     return (totals.writeStream.outputMode("update").foreachBatch(_publish_batches(output))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def read_status_totals(spark: SparkSession, output: str) -> DataFrame:
     return _latest_published(spark, output, ["co_contractmanager", "co_status"], ["contract_count", "total_value"])
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """SHA-256 of a row; lengths and a mark for NULL keep different rows apart."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 # -- ingest of arriving contract files ----------------------------------------------
 
 def start_contract_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
-                          checkpoint: str, max_files: int | None = None) -> list[StreamingQuery]:
+                          checkpoint: str, max_files: int | None = None,
+                          trigger: dict = UNTIL_DONE) -> list[StreamingQuery]:
     """Ingest contract files continuously.
 
     Rows without an id go to ``quarantine`` with a reason.  The others are
-    de-duplicated on all 17 columns across batches (the state store remembers
-    every distinct row) and appended to ``target`` partitioned by signing year.
+    de-duplicated on all 17 columns across batches (the state store remembers a
+    32-byte hash of every distinct row) and appended to ``target`` partitioned by signing year.
     Both outputs use the file sink, which commits each batch exactly once.
     """
     raw = _file_stream(spark, CONTRACT, source, max_files)
-    clean = (raw.where(F.col("co_contractid").isNotNull()).dropDuplicates(CONTRACT_COLUMNS)
+    clean = (raw.where(F.col("co_contractid").isNotNull()).withColumn("_row", _row_hash(CONTRACT_COLUMNS))
+             .dropDuplicates(["_row"]).drop("_row")
              .withColumn("signed_year", F.year("co_datesigned").cast("int")))
     bad = raw.where(F.col("co_contractid").isNull()).withColumn("reason", F.lit("missing id"))
     q_clean = (clean.writeStream.format("parquet").partitionBy("signed_year").outputMode("append")
                .option("path", target).option("checkpointLocation", f"{checkpoint}/clean")
-               .trigger(availableNow=True).start())
+               .trigger(**trigger).start())
     q_bad = (bad.writeStream.format("parquet").outputMode("append")
              .option("path", quarantine).option("checkpointLocation", f"{checkpoint}/quarantine")
-             .trigger(availableNow=True).start())
+             .trigger(**trigger).start())
     return [q_clean, q_bad]
 
 
@@ -110,7 +120,7 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 # -- change feed ------------------------------------------------------------------
 
 def start_change_feed(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      max_files: int | None = None) -> StreamingQuery:
+                      max_files: int | None = None, trigger: dict = UNTIL_DONE) -> StreamingQuery:
     """Track the latest change per contract id as change files arrive.
 
     The latest change is a maximum over (received_at, change_seq), so
@@ -122,7 +132,7 @@ def start_change_feed(spark: SparkSession, source: str, output: str, checkpoint:
     packed = latest.select(
         "co_contractid", F.struct(*[c for c in latest.columns if c != "co_contractid"]).alias("change"))
     return (packed.writeStream.outputMode("update").foreachBatch(_publish_batches(output))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def snapshot_from_changes(spark: SparkSession, contract: DataFrame, output: str, as_of) -> DataFrame:

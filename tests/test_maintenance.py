@@ -122,14 +122,12 @@ def test_ingest_quarantines_and_deduplicates(spark):
             contract_row(co_contractid=None, co_title="lost")]
     src = os.path.join(fresh("ingest-src"), "contract.parquet")
     spark.createDataFrame(rows, CONTRACT).write.parquet(src)
-    out, rerun = fresh("ingest"), fresh("ingest-again")
+    out = fresh("ingest")
     first = rows_of_spark(mt.contract_ingest(spark, src, f"{out}/clean", f"{out}/bad"))
-    again = rows_of_spark(mt.contract_ingest(spark, src, f"{rerun}/clean", f"{rerun}/bad"))
-    with pytest.raises(Exception):
-        mt.contract_ingest(spark, src, f"{out}/clean", f"{out}/bad")  # an existing table is never replaced
+    again = rows_of_spark(mt.contract_ingest(spark, src, f"{out}/clean", f"{out}/bad"))
     assert len(first) == 2 and sorted(r[-1] or 0 for r in first) == [0, 2024]
     assert_rows_equal(again, first)
-    bad = spark.read.parquet(f"{out}/bad").collect()
+    bad = mt.read_quarantined(spark, f"{out}/clean", f"{out}/bad").collect()
     assert len(bad) == 1 and bad[0].reason == "missing id"
 
 

@@ -31,6 +31,9 @@ CASES = [
     (tj.run_contract_ingest, tj.CONTRACT_INGEST_SQL),
     (tj.run_contract_upsert, tj.CONTRACT_UPSERT_SQL),
     (tj.run_snapshot_diff, tj.SNAPSHOT_DIFF_SQL),
+    (tj.run_sorted_table, tj.SORTED_TABLE_SQL),
+    (tj.run_grouped_sums, tj.GROUPED_SUMS_SQL),
+    (tj.run_catalog_search, tj.CATALOG_SEARCH_SQL),
     (tj.run_summary_refresh, tj.SUMMARY_REFRESH_SQL),
 ]
 
