@@ -2,13 +2,13 @@
 
 Words are counted over all training documents.  The most frequent words are dealt to
 classes, and one more class holds all other words.  A word's probability is that of
-its class times that within the class, each a softmax over features of the context:
-the word before, the one before that (a skip), and both together, all hashed into
-fixed tables.  Inside the class of other words, smoothed counts decide.  So every
+its class times that within the class, each a softmax over features of the context: the
+word before (a bigram) and the one before that (a skip), hashed into fixed tables.  Inside the class of other words, smoothed counts decide.  So every
 text has a probability and those of all words add up to one.
 
-The tables are trained in rounds.  Each round sends the current tables to the tasks,
-sums the gradients of all tasks by table part in Spark, and takes one step.
+The tables are trained on all training documents, dealt to as many parts as there are
+rounds.  Each round sends the current tables to the tasks, sums the gradients of its
+part of the documents in Spark, and takes one step.
 
 Counts of rare words are joined in Spark, since the vocabulary grows with the input;
 only a fixed number of frequent words is sent to the tasks.
@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +32,12 @@ from contractlens.llm.words import Words, batch_of, longs, mixed, slices
 END = 1  # hash of the end of a text
 FREQUENT = 100_000  # words whose counts every task holds
 CLASSES, CLASS_WORDS = 32, 32
-BUCKETS = 1 << 12
-PART = 1 << 8  # table rows whose gradients are summed together
-TRAINING_DOCUMENTS = 3_000
+BUCKET_BITS = 12
+BUCKETS = 1 << BUCKET_BITS
+PART = 1 << 8  # table buckets whose gradients are summed together
+LANES = 64  # groups of tasks whose gradients are summed apart at first
 ROUNDS = 8
+MOST = 20.0  # bound of every table entry, so that no exponential leaves the range of a float
 
 
 class Tokens:
@@ -78,8 +79,8 @@ class Model:
         self.other = max(self.mass - float((self.counts[own] + 0.5).sum()), 0.5)
         self.class_bias = np.log(np.append(weight.sum(axis=1), self.other) / self.mass).astype(np.float32)
         self.word_bias = np.log(weight / weight.sum(axis=1, keepdims=True)).astype(np.float32)
-        self.class_table = np.zeros((BUCKETS, CLASSES + 1), np.float32)
-        self.word_table = np.zeros((BUCKETS, CLASS_WORDS), np.float32)
+        self.class_table = np.zeros((CLASSES + 1, BUCKETS), np.float32)
+        self.word_table = np.zeros((CLASS_WORDS, BUCKETS), np.float32)
 
     def known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each word is frequent, and its place among the frequent words."""
@@ -93,16 +94,18 @@ class Model:
         hashes = tokens.hashes.view(np.uint64)
         before, skip = np.roll(hashes, 1), np.roll(hashes, 2)
         before, skip = np.where(tokens.place > 0, before, 2), np.where(tokens.place > 1, skip, 2)
-        return [mixed(before + np.uint64(3)), mixed(skip + np.uint64(5)), mixed(before + mixed(skip + np.uint64(7)))]
+        return [mixed(before + np.uint64(3)), mixed(skip + np.uint64(5))]
 
     def layers(self, contexts: list[np.ndarray], rank: np.ndarray):
-        """For both layers: rows asked for, table buckets, log probabilities and targets."""
-        buckets = [(c % np.uint64(BUCKETS)).astype(np.int64) for c in contexts]
+        """For both layers: rows asked for, table buckets, probabilities and targets."""
         group = rank // CLASS_WORDS
-        yield np.arange(len(rank)), buckets, _log_softmax(self.class_bias + sum(self.class_table[b] for b in buckets)), group
+        buckets = [(c % np.uint64(BUCKETS)).astype(np.uint16) for c in contexts]
+        yield np.arange(len(rank)), buckets, _softmax(self.class_bias[:, None], self.class_table, buckets), group
         own = np.flatnonzero(group < CLASSES)
-        buckets = [(mixed(c[own] + group[own].astype(np.uint64)) % np.uint64(BUCKETS)).astype(np.int64) for c in contexts]
-        yield own, buckets, _log_softmax(self.word_bias[group[own]] + sum(self.word_table[b] for b in buckets)), rank[own] % CLASS_WORDS
+        # A second hash by class: an odd factor and the upper bits.
+        spread = (group[own].astype(np.uint64) * np.uint64(2) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        buckets = [((c[own] * spread) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16) for c in contexts]
+        yield own, buckets, _softmax(self.word_bias.T.take(group[own], axis=1), self.word_table, buckets), rank[own] % CLASS_WORDS
 
     def chunks(self, tokens: Tokens, size: int = 1 << 15):
         found, at = self.known(tokens.hashes)
@@ -116,51 +119,76 @@ class Model:
         """Natural log of each token's class, and of the word in it for the dealt words."""
         total = np.zeros(len(tokens.hashes))
         for part, layers in self.chunks(tokens):
-            for rows, _, logs, target in layers:
-                total[part][rows] += logs[np.arange(len(rows)), target]
+            for rows, _, shares, target in layers:
+                total[part][rows] += np.log(shares[target, np.arange(len(rows))])
         return total
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _softmax(bias: np.ndarray, table: np.ndarray, buckets: list[np.ndarray]) -> np.ndarray:
+    """Probabilities with a column for each token: long rows are what numpy is fast at."""
+    total = table.take(buckets[0], axis=1)
+    total += table.take(buckets[1], axis=1)
+    total += bias
+    np.exp(total, out=total)
+    total /= total.sum(axis=0)
+    return total
 
 
 def _gradients(model: Model, tokens: Tokens, sums: list[np.ndarray]) -> None:
+    """Add the errors of all tokens, and their number, to the table buckets they used."""
     for _, layers in model.chunks(tokens):
-        for total, (rows, buckets, logs, target) in zip(sums, layers):
-            error = -np.exp(logs)
-            error[np.arange(len(rows)), target] += 1
-            for bucket in buckets:
+        for total, (rows, buckets, shares, target) in zip(sums, layers):
+            error = np.negative(shares, out=shares)
+            error[target, np.arange(len(rows))] += 1
+            for bucket in buckets if len(rows) else []:
                 order = np.argsort(bucket, kind="stable")
-                own, first = np.unique(bucket[order], return_index=True)
-                if len(own):
-                    total[own, :-1] += np.add.reduceat(error[order], first)
-                    total[own, -1] += np.diff(np.append(first, len(order)))
+                used = np.bincount(bucket, minlength=BUCKETS)
+                own = np.flatnonzero(used)
+                first = np.cumsum(used[own]) - used[own]
+                total[:-1, own] += np.add.reduceat(error.take(order, axis=1), first, axis=1)
+                total[-1] += used
+
+
+def _summed(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up table parts with equal keys, one after the other, so memory stays bounded."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                key, part = (row["layer"], row["part"], row["lane"]), np.frombuffer(row["total"], np.float32)
+                totals[key] = totals.get(key, 0) + part.astype(np.float64)
+        if totals:
+            layer, part, lane = zip(*totals)
+            yield batch_of(layer=pa.array(layer, pa.int32()), part=pa.array(part, pa.int32()),
+                           lane=pa.array(lane, pa.int32()),
+                           total=pa.array([total.astype(np.float32).tobytes() for total in totals.values()], pa.binary()))
+
+    return parts.repartition(*keys).mapInArrow(add, parts.schema)
 
 
 def train(model: Model, docs: DataFrame, rounds: int = ROUNDS, rate: float = 1.0) -> Model:
-    """Fit the tables to ``docs`` by gradients that Spark computes and sums."""
-    for _ in range(rounds):
+    """Fit the tables to all ``docs`` (doc_id, text) by gradients that Spark computes and sums."""
+    for turn in range(rounds):
         def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = [np.zeros((BUCKETS, CLASSES + 2), np.float32), np.zeros((BUCKETS, CLASS_WORDS + 1), np.float32)]
+            sums = [np.zeros((CLASSES + 2, BUCKETS), np.float32), np.zeros((CLASS_WORDS + 1, BUCKETS), np.float32)]
             for batch in slices(batches):
                 _gradients(model, Tokens(batch.column("text")), sums)
             for layer, total in enumerate(sums):
-                parts = [total[i: i + PART].tobytes() for i in range(0, BUCKETS, PART)]
+                parts = [total[:, i: i + PART].tobytes() for i in range(0, BUCKETS, PART)]
                 yield batch_of(layer=pa.array([layer] * len(parts), pa.int32()),
                                part=pa.array(range(len(parts)), pa.int32()), total=pa.array(parts, pa.binary()))
 
-        def summed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(x, np.float32) for x in rows["total"])
-            return pd.DataFrame({"layer": [key[0]], "part": [key[1]], "total": [total.tobytes()]})
-
-        kind = "layer int, part int, total binary"
-        for row in docs.mapInArrow(gradients, kind).groupBy("layer", "part").applyInPandas(summed, kind).collect():
+        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
+        parts = (share.mapInArrow(gradients, "layer int, part int, total binary")
+                 .select("layer", "part", (F.spark_partition_id() % LANES).alias("lane"), "total"))
+        # Tasks are summed in lanes first, so no task reads what all others made.
+        parts = _summed(_summed(parts, ["layer", "part", "lane"]).withColumn("lane", F.lit(0)), ["layer", "part"])
+        for row in parts.collect():
             table = (model.class_table, model.word_table)[row["layer"]]
-            total = np.frombuffer(row["total"], np.float32).reshape(PART, -1)
-            # Rows met often move by their mean error, rare ones less.
-            table[row["part"] * PART: (row["part"] + 1) * PART] += rate * total[:, :-1] / (total[:, -1:] + 20) * 2
+            total = np.frombuffer(row["total"], np.float32).reshape(-1, PART)
+            own = table[:, row["part"] * PART: (row["part"] + 1) * PART]
+            # Buckets met often move by their mean error, rare ones less.
+            np.clip(own + rate * total[:-1] / (total[-1] + 20) * 2, -MOST, MOST, out=own)
     return model
 
 
@@ -174,8 +202,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     kinds, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     model = Model(frequent["word"].to_numpy(), frequent["n"].to_numpy(), tokens, kinds)
-    sample = training.select("text").orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCUMENTS)
-    train(model, stored(sample.repartition(12, F.xxhash64("text")), "language-model-sample"))
+    train(model, training)
     shift = np.log10(model.mass / model.other)  # from a share of all words to one of the other words
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
