@@ -37,6 +37,9 @@ COUNTED_FRAGMENTS = 4  # parts of a set whose overlaps are counted separately
 LEADER_ROUNDS = 2  # rounds in which one node of each group is compared with the others
 BLOCK_NODES = 2_000  # nodes of one group that a task compares with as many others
 SKETCH_BITS = 1024
+HELD_MARKS = 4_000_000  # signatures that a task gathers before it sends them
+BUCKET_SHINGLES = 16_000_000  # shingles whose signatures are matched in one group
+LEAST_BUCKETS = 256
 
 
 class Sets:
@@ -60,6 +63,10 @@ class Sets:
         self.sizes = np.bincount(self.doc, minlength=len(texts))
         self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
 
+    def nodes(self, n: int) -> np.ndarray:
+        """One hash for the whole set of each document."""
+        return mixed(self.sums(self.doc, n) + self.sizes.astype(np.uint64))
+
     def sketches(self, n: int) -> np.ndarray:
         """Bits that tell whether an odd number of shingles falls on each place, as rows of longs.
 
@@ -122,21 +129,71 @@ def signatures(sets: Sets, least: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out), np.concatenate(docs)
 
 
-def _nodes(docs: DataFrame, shingle: int, least: int) -> DataFrame:
-    """doc_id, size of the set, its ``node`` (a hash of the set) and fragment signatures."""
+def _nodes(docs: DataFrame, shingle: int) -> DataFrame:
+    """doc_id, size of the set and its ``node``, a hash of the set."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = Sets(batch.column("text"), shingle)
-            marks, doc = signatures(sets, least)
-            order = np.argsort(doc, kind="stable")
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=batch.num_rows))])
-            node = mixed(sets.sums(sets.doc, batch.num_rows) + sets.sizes.astype(np.uint64))
             yield batch_of(doc_id=batch.column("doc_id"), n_shingles=pa.array(sets.sizes, pa.int64()),
-                           node=longs(node),
-                           signatures=pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), longs(marks[order])))
+                           node=longs(sets.nodes(batch.num_rows)))
+
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, node long")
+
+
+def _packed(marks: np.ndarray, nodes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Marks by bucket: 32 bits of each signature and the upper 40 bits of its node."""
+    order = np.lexsort((nodes, marks))
+    marks, nodes = marks[order], nodes[order]
+    new = np.ones(len(marks), dtype=bool)
+    new[1:] = (marks[1:] != marks[:-1]) | (nodes[1:] != nodes[:-1])
+    marks, nodes = marks[new], nodes[new]
+    used, first = np.unique(((marks >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), return_index=True)
+    bounds = np.append(first, len(marks))
+    low = marks.astype(np.uint32)
+    high = np.ascontiguousarray(nodes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:])
+    spans = list(zip(bounds[:-1], bounds[1:]))
+    return batch_of(bucket=pa.array(used.astype(np.int64)), marks=pa.array([low[i:j].tobytes() for i, j in spans], pa.binary()),
+                    nodes=pa.array([high[i:j].tobytes() for i, j in spans], pa.binary()))
+
 
-    return docs.select("doc_id", "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, node long, signatures array<long>")
+def _shared_fragments(docs: DataFrame, shingle: int, least: int, buckets: int) -> DataFrame:
+    """Signatures of more than one node: signature, members and ``short``, 40 bits of the node.
+
+    Most signatures occur once, so they travel packed, nine bytes each, and only those
+    that meet another become rows.  Shortened hashes may bring strangers together,
+    which costs a comparison, but never part equal signatures.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in slices(batches):
+            sets = Sets(batch.column("text"), shingle)
+            marks, doc = signatures(sets, least)
+            held.append((marks, sets.nodes(batch.num_rows)[doc]))
+            n += len(marks)
+            if n > HELD_MARKS:
+                yield _packed(*map(np.concatenate, zip(*held)), buckets)
+                held, n = [], 0
+        if n:
+            yield _packed(*map(np.concatenate, zip(*held)), buckets)
+
+    def meet(key: tuple, rows: pa.Table) -> pa.Table:
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint32)
+        nodes = np.zeros((len(marks), 8), np.uint8)
+        nodes[:, :5] = np.frombuffer(b"".join(rows["nodes"].to_pylist()), np.uint8).reshape(-1, 5)
+        nodes = nodes.view("<u8").ravel()
+        order = np.argsort(marks, kind="stable")
+        marks, nodes = marks[order], nodes[order]
+        same = marks[1:] == marks[:-1]
+        again = np.append(same, False) | np.insert(same, 0, False)
+        pairs = np.unique(np.stack([marks[again].astype(np.uint64), nodes[again]], axis=1), axis=0)
+        _, which, members = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
+        members = members[which]
+        pairs, members = pairs[members > 1], members[members > 1]
+        return pa.table({"signature": longs(pairs[:, 0] + np.uint64(key[0].as_py() << 32)),
+                         "short": longs(pairs[:, 1]), "members": pa.array(members, pa.int64())})
+
+    return (docs.select("text").mapInArrow(pack, "bucket long, marks binary, nodes binary")
+            .groupBy("bucket").applyInArrow(meet, "signature long, short long, members long"))
 
 
 def _sets(docs: DataFrame, shingle: int) -> DataFrame:
@@ -226,14 +283,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataF
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
     """
-    nodes = stored(_nodes(docs, shingle, least), "shingle-nodes")
-    # Most signatures occur once, so only what they need travels with them.
-    marks = nodes.select("node", F.explode("signatures").alias("signature"))
-    often = marks.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
-    groups = marks.join(often, "signature").distinct()
-    counts = groups.groupBy("signature").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    sizes = nodes.select("node", "n_shingles").distinct()
-    groups = stored(groups.join(counts, "signature").join(sizes, "node"), "shared-fragments")
+    nodes = stored(_nodes(docs, shingle), "shingle-nodes")
+    shingles = nodes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    groups = _shared_fragments(docs, shingle, least, LEAST_BUCKETS + shingles // BUCKET_SHINGLES)
+    sizes = nodes.select("node", "n_shingles", F.shiftrightunsigned("node", 24).alias("short")).distinct()
+    groups = stored(groups.join(sizes, "short").drop("short"), "shared-fragments")
 
     compared = groups.select("node").distinct()
     readers = nodes.join(compared, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
