@@ -91,19 +91,22 @@ def size_classes(least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
 
     Sets of sizes up to u with Jaccard similarity of ``least`` percent differ in at
     most (1 - s) / (1 + s) * 2u shingles.  Linked sets are in one class or in neighbours.
+    There are some fragments more than needed, since a few of each set are empty.
     """
     bounds = [1]
     while bounds[-1] < most:
         bounds.append(max(bounds[-1] + 1, bounds[-1] * 3 // 2, -(-bounds[-1] * 100 // least)))
     upper = np.array(bounds, dtype=np.int64)
-    return upper, (100 - least) * 2 * upper // (100 + least) + 1
+    differ = (100 - least) * 2 * upper // (100 + least)
+    return upper, differ + 1 + (differ + 7) // 8
 
 
 def signatures(sets: Sets, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Fragment signatures and the document of each.
 
     A document is cut as its own size class says, and once more as the next class
-    says if a linked set can be that large.
+    says if a linked set can be that large.  Empty fragments are alike in many sets, so
+    they count only where a linked set could differ in all the others.
     """
     upper, fragments = size_classes(least, int(sets.sizes.max(initial=1)))
     upper, fragments = np.append(upper, upper[-1] * 4), np.append(fragments, size_classes(least, int(upper[-1]) + 1)[1][-1])
@@ -124,8 +127,14 @@ def signatures(sets: Sets, least: int) -> tuple[np.ndarray, np.ndarray]:
         total = chosen.sums(group[use], int(base[-1]))
         doc = np.repeat(np.arange(len(parts)), parts)
         place = (np.arange(base[-1]) - base[doc]).astype(np.uint64)
-        out.append(mixed(total ^ mixed((size_class[doc].astype(np.uint64) << np.uint64(40)) + place)))
-        docs.append(doc)
+        marks = mixed(total ^ mixed((size_class[doc].astype(np.uint64) << np.uint64(40)) + place))
+        filled = np.bincount(group[use], minlength=int(base[-1])) > 0
+        largest = np.minimum(sets.sizes * 100 // least, upper[size_class])
+        differ = (100 - least) * (sets.sizes + largest) // (100 + least)
+        enough = np.bincount(doc[filled], minlength=len(parts)) > differ
+        kept = filled | ~enough[doc]
+        out.append(marks[kept])
+        docs.append(doc[kept])
     return np.concatenate(out), np.concatenate(docs)
 
 
