@@ -3,8 +3,9 @@
 Terms are the words of a document and their beginnings, in lower case, each counted
 once.  Beside a weight, every term has a short vector; the product of two
 vectors is the weight of both terms together, so an insult next to the mention of
-a group can weigh more than the two alone.  Terms that are about as frequent in toxic
-as in other training documents get no weight.
+a group can weigh more than the two alone.  Terms met in few training documents get
+no weight.  Terms that tell by themselves are fitted first; all terms together then
+learn, in small steps, what those leave open, so that pairs count and chance does not.
 
 Defined results: a text without words, or a NULL text, scores as the bias says;
 without examples of both labels every score is 0.5.
@@ -21,7 +22,8 @@ from contractlens.llm.words import RunHasher, Words, by_slices, FOLDED_CODES
 
 BUCKETS = 1 << 20
 EXAMPLES = 4_000  # training documents for each label
-LEAST_CONTRAST = 4.0  # standard errors between a term's shares in toxic and other documents
+LEAST_DOCUMENTS = 4  # training documents that a term must occur in
+LEAST_CONTRAST = 4.0  # standard errors between a term's shares in toxic and other documents to be fitted first
 BEGINNINGS = (4, 6, 8)  # bytes
 
 
@@ -63,23 +65,21 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def train(sample: pa.Table, size: int = 4, epochs: int = 12, rate: float = 0.1, decay: float = 1e-4) -> Model:
-    """Fit the machine to documents with ``label`` 0 or 1 by adaptive gradient steps."""
-    labels = sample["label"].to_numpy().astype(np.int64)
-    if len(set(labels)) < 2:
-        return Model(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, size)), 0.0)
-    docs = [terms(pa.array([text.as_py()], pa.string()))[0] for text in sample["text"].combine_chunks()]
-    shares = [np.bincount(np.concatenate([d for d, own in zip(docs, labels) if own == label]), minlength=BUCKETS)
+def _tell(docs: list[np.ndarray], labels: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` terms differ clearly in their shares of toxic and of other documents."""
+    shares = [np.bincount(np.concatenate([d for d, own in zip(docs, labels) if own == label]), minlength=n)
               / (labels == label).sum() for label in (0, 1)]
     both = np.clip((shares[0] + shares[1]) / 2, 1e-9, 1 - 1e-9)
     error = np.sqrt(both * (1 - both) * (1 / np.bincount(labels)).sum())
-    known = np.flatnonzero(np.abs(shares[1] - shares[0]) > LEAST_CONTRAST * error)
-    random = np.random.default_rng(1)
-    model = Model(known, np.zeros(len(known)), random.normal(0, 0.001, (len(known), size)), 0.0)
-    docs = [(at := model.place[d])[at >= 0] for d in docs]
+    return np.abs(shares[1] - shares[0]) > LEAST_CONTRAST * error
+
+
+def _fit(model: Model, docs: list[np.ndarray], labels: np.ndarray, random: np.random.Generator, epochs: int,
+         rate: float, decay: float, seen: float, seen_vectors: float) -> None:
+    """Adaptive gradient steps; the larger ``seen`` and ``seen_vectors``, the smaller the steps of rare terms."""
     weight = len(labels) / (2 * np.bincount(labels, minlength=2))
-    seen = np.full(len(known), 1e-2)
-    seen_vectors = np.full((len(known), size), 1e-1)
+    seen = np.full(model.weights.shape, seen)
+    seen_vectors = np.full(model.vectors.shape, seen_vectors)
     for _ in range(epochs):
         for i in random.permutation(len(docs)):
             at = docs[i]
@@ -94,6 +94,22 @@ def train(sample: pa.Table, size: int = 4, epochs: int = 12, rate: float = 0.1,
             seen_vectors[at] += pull ** 2
             model.vectors[at] = vectors - 0.1 * rate * pull / np.sqrt(seen_vectors[at])
             model.bias -= 0.01 * error
+
+
+def train(sample: pa.Table, size: int = 4, epochs: int = 12, rate: float = 0.1, decay: float = 1e-4) -> Model:
+    """Fit the machine to documents with ``label`` 0 or 1."""
+    labels = sample["label"].to_numpy().astype(np.int64)
+    if len(set(labels)) < 2:
+        return Model(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, size)), 0.0)
+    docs = [terms(pa.array([text.as_py()], pa.string()))[0] for text in sample["text"].combine_chunks()]
+    buckets, counts = np.unique(np.concatenate(docs), return_counts=True)
+    known = buckets[counts >= LEAST_DOCUMENTS]
+    random = np.random.default_rng(1)
+    model = Model(known, np.zeros(len(known)), random.normal(0, 0.001, (len(known), size)), 0.0)
+    docs = [(at := model.place[d])[at >= 0] for d in docs]
+    tell = _tell(docs, labels, len(known))
+    _fit(model, [d[tell[d]] for d in docs], labels, random, epochs, rate, decay, 1e-2, 1e-1)
+    _fit(model, docs, labels, random, epochs, rate, decay, 100.0, 10.0)
     return model
 
 

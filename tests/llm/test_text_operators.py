@@ -175,6 +175,18 @@ def test_classifiers_learn(docs, odd, module, mark):
     assert module.train(table([1, 3])).score(pa.array(["x", None])).tolist() == [0.5, 0.5]
 
 
+def test_toxicity_learns_pairs_of_terms():
+    """Each marked word is in half of both kinds of documents: only the pair tells them apart."""
+    def table(seeds):
+        rows = [(" ".join([*words(s, 5), ("darling", "idiot")[s % 2], ("weather", "people")[s // 2 % 2]]),
+                 int(s % 2 == s // 2 % 2)) for s in seeds]
+        return pa.table({"text": [t for t, _ in rows], "label": [n for _, n in rows]})
+
+    test = table(range(1000, 1200))
+    scores = toxicity.train(table(range(400))).score(test["text"].combine_chunks())
+    assert ((scores > 0.5) == test["label"].to_numpy()).mean() > 0.95
+
+
 def test_language_falls_back_to_ngrams(spark):
     sample = pa.table({"text": ["the thing with that thought"] * 9 + ["der schnee macht schöne sachen"] * 9,
                        "label": ["en"] * 9 + ["de"] * 9})
