@@ -1,6 +1,7 @@
 """Assignment of documents to shards of equal row counts by balanced label propagation.
 
-Every document starts in the shard that its id hashes to.  In a few rounds,
+Every document starts in the shard that its id hashes to, but the parts of a very
+large group of copies start in different shards.  In a few rounds,
 linked documents move towards the shard that most of their neighbours are in, as
 far as that shard has room.  A last step evens the counts out exactly and moves
 unlinked documents before linked ones, so that few links are cut.
@@ -25,20 +26,22 @@ SLOT_ROWS = 100_000  # rows that one task numbers
 
 
 def copy_links(contents: DataFrame, shards: int, rows: int) -> DataFrame:
-    """Links (``node``, ``other``) between documents of equal ``content``.
+    """Links (``node``, ``other``, ``home``) between documents of equal ``content``.
 
     Each document is linked to the smallest id of its group.  A group larger than
-    half a shard is cut into parts that fit, by a hash of the id.
+    half a shard is cut into parts that fit, by a hash of the id; ``home`` deals
+    these parts to different shards and is NULL for whole groups.
     """
     room = max(1, rows // (2 * shards))
     groups = (contents.groupBy("content").agg(F.count(F.lit(1)).alias("copies"))
               .where("copies > 1")
               .select("content", F.ceil(F.col("copies") / room).alias("parts")))
     members = (contents.where(F.col("doc_id").isNotNull()).join(groups, "content")
-               .select("doc_id", "content", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")))
+               .select("doc_id", "content", "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")))
     heads = members.groupBy("content", "part").agg(F.min("doc_id").alias("other"))
-    return (members.join(heads, ["content", "part"])
-            .where("doc_id <> other").select(F.col("doc_id").alias("node"), "other").distinct())
+    home = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("content") + F.col("part"), F.lit(shards)).cast("int"))
+    return (members.join(heads, ["content", "part"]).where("doc_id <> other")
+            .groupBy(F.col("doc_id").alias("node"), "other").agg(F.max(home).alias("home")))
 
 
 def _start(shards: int, column: str) -> Column:
@@ -49,20 +52,21 @@ def _by_shard(values: dict[int, float], shards: int) -> Column:
     return F.array(*[F.lit(float(values.get(s, 0))) for s in range(shards)])
 
 
-def propagate(links: DataFrame, nodes: DataFrame, shards: int, rounds: int = 3, slack: float = 0.25) -> DataFrame:
+def propagate(links: DataFrame, rows: int, shards: int, rounds: int = 3, slack: float = 0.25) -> DataFrame:
     """``shard`` of every linked node after ``rounds`` of label propagation.
 
-    ``links`` are undirected pairs (node, other) without repeats; ``nodes`` holds a
-    row (doc_id) for each document and tells the shards' sizes.  A shard may exceed
-    its equal share by ``slack`` until the counts are evened out.  A node below all
-    its neighbours stays where it is, so that two neighbours never just swap.
+    ``links`` are undirected pairs (node, other) without repeats, with the shard
+    (home) that both start in, if any.  Linked nodes may fill a shard's equal share
+    of all ``rows``, since unlinked ones make room when the counts are evened out; where
+    nearly all are linked, they may exceed their own equal share by ``slack``.  A node
+    below all its neighbours stays where it is, so that two neighbours never just swap.
     """
-    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other"), "home"))
     both = stored(both, "shard-links")
-    labels = stored(both.select("node").distinct().withColumn("shard", _start(shards, "node")), "shard-labels")
-    sizes = {r["shard"]: r["n"] for r in
-             nodes.groupBy(_start(shards, "doc_id").alias("shard")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    most = sum(sizes.values()) / shards * (1 + slack)
+    labels = stored(both.groupBy("node").agg(F.max("home").alias("home"))
+                    .select("node", F.coalesce("home", _start(shards, "node")).alias("shard")), "shard-labels")
+    sizes = {r["shard"]: r["n"] for r in labels.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
+    most = max(rows, sum(sizes.values()) * (1 + slack)) / shards
     for turn in range(rounds):
         votes = (both.join(labels.withColumnRenamed("node", "other"), "other")
                  .groupBy("node", "shard").agg(F.count(F.lit(1)).alias("votes"), F.min("other").alias("lowest")))
@@ -142,7 +146,7 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 3) -> DataF
     rows = stored(docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
                               F.crc32(text).alias("text_crc32"), F.unhex(F.md5(text)).alias("content")), "shard-rows")
     total = rows.count()
-    labels = propagate(copy_links(rows, shards, total), rows, shards, rounds)
+    labels = propagate(copy_links(rows, shards, total), total, shards, rounds)
     placed = (rows.drop("content").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("linked", F.col("shard").isNotNull())
               .withColumn("shard", F.coalesce("shard", _start(shards, "doc_id"))))

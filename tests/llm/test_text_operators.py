@@ -109,6 +109,17 @@ def test_shards_are_even_and_keep_copies(spark, odd):
     assert sharding.shard_documents(odd, shards=3).count() == odd.count()
 
 
+def test_small_groups_stay_whole_beside_a_large_one(spark):
+    """A text that a third of the rows hold leaves room for all pairs of copies."""
+    rows = frame(spark, [(i, "common" if i % 3 == 0 else f"text {i // 6 if i < 1200 else i}") for i in range(2400)])
+    found = {r.doc_id: r.shard for r in sharding.shard_documents(rows, shards=8).collect()}
+    assert sorted(list(found.values()).count(s) for s in range(8)) == [300] * 8
+    split = [g for g in range(200) if len({found[i] for i in range(6 * g, 6 * g + 6) if i % 3}) > 1]
+    assert not split
+    large = [sum(found[i] == s for i in range(0, 2400, 3)) for s in range(8)]
+    assert max(large) < 200
+
+
 def test_packing_round_trip(docs, odd):
     whole = Tokenizer.from_file(VOCABULARY)
     found = packing.pack(packing.token_pieces(docs, VOCABULARY, 512), 512).collect()
