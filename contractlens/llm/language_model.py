@@ -3,8 +3,10 @@
 Words are counted over all training documents.  The most frequent words are dealt to
 classes, and one more class holds all other words.  A word's probability is that of
 its class times that within the class, each a softmax over features of the context: the
-word before (a bigram) and the one before that (a skip), hashed into fixed tables.  Inside the class of other words, smoothed counts decide.  So every
-text has a probability and those of all words add up to one.
+word before (a bigram) and the one before that (a skip), hashed into fixed tables.  The
+other frequent words are the leaves of a tree, with such a softmax at every branch; its
+last leaf holds all rare words, where smoothed counts decide.  So every text has a
+probability and those of all words add up to one.
 
 The tables are trained on all training documents, dealt to as many parts as there are
 rounds.  Each round sends the current tables to the tasks, sums the gradients of its
@@ -64,7 +66,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Model:
-    """Frequent words with their counts, and the tables of both softmax layers."""
+    """Frequent words with their counts, and the tables of all softmax layers."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, kinds: int):
         order = np.argsort(words)
@@ -79,8 +81,19 @@ class Model:
         self.other = max(self.mass - float((self.counts[own] + 0.5).sum()), 0.5)
         self.class_bias = np.log(np.append(weight.sum(axis=1), self.other) / self.mass).astype(np.float32)
         self.word_bias = np.log(weight / weight.sum(axis=1, keepdims=True)).astype(np.float32)
-        self.class_table = np.zeros((CLASSES + 1, BUCKETS), np.float32)
-        self.word_table = np.zeros((CLASS_WORDS, BUCKETS), np.float32)
+        # The other frequent words by falling count, then one leaf for all rare words.
+        self.leaf = np.maximum(rank - CLASSES * CLASS_WORDS, 0)
+        self.rare = max(self.mass - float((self.counts + 0.5).sum()), 0.5)
+        tail = self.counts[np.argsort(rank, kind="stable")][CLASSES * CLASS_WORDS:] + 0.5
+        level, self.branch_bias = np.append(tail, self.rare), []
+        self.rare_leaf = len(tail)
+        while len(level) > 1:
+            level = np.append(level, np.full(-len(level) % CLASS_WORDS, 1e-9)).reshape(-1, CLASS_WORDS)
+            self.branch_bias.insert(0, np.log(level / level.sum(axis=1, keepdims=True)).astype(np.float32))
+            level = level.sum(axis=1)
+        #: One table for the classes, one for the words in them and one for each level of the tree.
+        self.tables = [np.zeros((n, BUCKETS), np.float32)
+                       for n in (CLASSES + 1, CLASS_WORDS, *[CLASS_WORDS] * len(self.branch_bias))]
 
     def known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each word is frequent, and its place among the frequent words."""
@@ -96,27 +109,36 @@ class Model:
         before, skip = np.where(tokens.place > 0, before, 2), np.where(tokens.place > 1, skip, 2)
         return [mixed(before + np.uint64(3)), mixed(skip + np.uint64(5))]
 
-    def layers(self, contexts: list[np.ndarray], rank: np.ndarray):
-        """For both layers: rows asked for, table buckets, probabilities and targets."""
+    def layers(self, contexts: list[np.ndarray], rank: np.ndarray, leaf: np.ndarray):
+        """For every table: rows asked for, table buckets, probabilities and targets."""
         group = rank // CLASS_WORDS
         buckets = [(c % np.uint64(BUCKETS)).astype(np.uint16) for c in contexts]
-        yield np.arange(len(rank)), buckets, _softmax(self.class_bias[:, None], self.class_table, buckets), group
+        yield np.arange(len(rank)), buckets, _softmax(self.class_bias[:, None], self.tables[0], buckets), group
         own = np.flatnonzero(group < CLASSES)
-        # A second hash by class: an odd factor and the upper bits.
-        spread = (group[own].astype(np.uint64) * np.uint64(2) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        yield own, *self.inner(contexts, own, group[own], self.word_bias, self.tables[1]), rank[own] % CLASS_WORDS
+        own = np.flatnonzero(group == CLASSES)
+        for depth, (bias, table) in enumerate(zip(self.branch_bias, self.tables[2:]), 1):
+            branch = leaf[own] // CLASS_WORDS ** (len(self.branch_bias) - depth)
+            yield own, *self.inner(contexts, own, branch // CLASS_WORDS, bias, table), branch % CLASS_WORDS
+
+    def inner(self, contexts: list[np.ndarray], own: np.ndarray, group: np.ndarray, bias: np.ndarray, table: np.ndarray):
+        """Table buckets and probabilities within the ``group`` of each of the ``own`` rows."""
+        # A second hash by group: an odd factor and the upper bits.
+        spread = (group.astype(np.uint64) * np.uint64(2) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         buckets = [((c[own] * spread) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16) for c in contexts]
-        yield own, buckets, _softmax(self.word_bias.T.take(group[own], axis=1), self.word_table, buckets), rank[own] % CLASS_WORDS
+        return buckets, _softmax(bias.T.take(group, axis=1), table, buckets)
 
     def chunks(self, tokens: Tokens, size: int = 1 << 15):
         found, at = self.known(tokens.hashes)
         rank = np.where(found, self.rank[at] if len(self.rank) else 0, CLASSES * CLASS_WORDS)
+        leaf = np.where(found, self.leaf[at] if len(self.leaf) else 0, self.rare_leaf)
         contexts = self.contexts(tokens)
         for start in range(0, len(rank), size):
             part = slice(start, start + size)
-            yield part, self.layers([c[part] for c in contexts], rank[part])
+            yield part, self.layers([c[part] for c in contexts], rank[part], leaf[part])
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
-        """Natural log of each token's class, and of the word in it for the dealt words."""
+        """Natural log of each frequent word's probability, and of that of all rare words together for the others."""
         total = np.zeros(len(tokens.hashes))
         for part, layers in self.chunks(tokens):
             for rows, _, shares, target in layers:
@@ -170,7 +192,7 @@ def train(model: Model, docs: DataFrame, rounds: int = ROUNDS, rate: float = 1.0
     """Fit the tables to all ``docs`` (doc_id, text) by gradients that Spark computes and sums."""
     for turn in range(rounds):
         def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = [np.zeros((CLASSES + 2, BUCKETS), np.float32), np.zeros((CLASS_WORDS + 1, BUCKETS), np.float32)]
+            sums = [np.zeros((len(table) + 1, BUCKETS), np.float32) for table in model.tables]
             for batch in slices(batches):
                 _gradients(model, Tokens(batch.column("text")), sums)
             for layer, total in enumerate(sums):
@@ -179,12 +201,14 @@ def train(model: Model, docs: DataFrame, rounds: int = ROUNDS, rate: float = 1.0
                                part=pa.array(range(len(parts)), pa.int32()), total=pa.array(parts, pa.binary()))
 
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
+        # Each task sends whole tables: no more tasks than keep all cores busy.
+        share = share.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
         parts = (share.mapInArrow(gradients, "layer int, part int, total binary")
                  .select("layer", "part", (F.spark_partition_id() % LANES).alias("lane"), "total"))
         # Tasks are summed in lanes first, so no task reads what all others made.
         parts = _summed(_summed(parts, ["layer", "part", "lane"]).withColumn("lane", F.lit(0)), ["layer", "part"])
         for row in parts.collect():
-            table = (model.class_table, model.word_table)[row["layer"]]
+            table = model.tables[row["layer"]]
             total = np.frombuffer(row["total"], np.float32).reshape(-1, PART)
             own = table[:, row["part"] * PART: (row["part"] + 1) * PART]
             # Buckets met often move by their mean error, rare ones less.
@@ -203,7 +227,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     model = Model(frequent["word"].to_numpy(), frequent["n"].to_numpy(), tokens, kinds)
     train(model, training)
-    shift = np.log10(model.mass / model.other)  # from a share of all words to one of the other words
+    shift = np.log10(model.mass / model.rare)  # from a share of all words to one of the rare words
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -212,9 +236,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             base = np.zeros(len(found))
             base[found] = np.log10((model.counts[at[found]] + 0.5) / model.mass)
             logs = model.log_probabilities(tokens) / np.log(10)
-            other = ~found
-            other[found] = model.rank[at[found]] == CLASSES * CLASS_WORDS
-            logs[other] += base[other] + shift
+            logs[~found] += shift
             rare = np.flatnonzero(~found)
             yield batch_of(doc_id=batch.column("doc_id"), n_tokens=pa.array(tokens.counts, pa.int64()),
                            n_frequent=pa.array(np.bincount(tokens.doc[found], minlength=n), pa.int64()),

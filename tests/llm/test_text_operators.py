@@ -222,6 +222,28 @@ def test_language_model_sums_to_one_and_counts(docs, odd):
     assert language_model.score_texts(odd, odd).count() == odd.count()
 
 
+def test_language_model_learns_contexts_of_less_frequent_words(spark):
+    """Pairs of words far down the frequency list: the first tells the second."""
+    common = " ".join(f"c{i} c{i}" for i in range(1100))
+    pairs = " ".join(f"a{i} b{i}" for i in range(40))
+    rows = frame(spark, [(i, pairs if i % 2 else f"{common} {common}") for i in range(60)])
+    scores = language_model.score_texts(rows, rows).where("doc_id % 2 = 1").collect()
+    assert all(r.score > r.base_score + 150 for r in scores)
+
+
+def test_language_model_tree_sums_to_one():
+    model = language_model.Model(np.arange(3000), np.arange(3000) + 1, 4_600_000, 3500)
+    random = np.random.default_rng(0)
+    for table in model.tables:
+        table[:] = random.normal(size=table.shape)
+    contexts = [np.full(3001, 7, np.uint64), np.full(3001, 11, np.uint64)]
+    rank, leaf = np.append(model.rank, 1024), np.append(model.leaf, model.rare_leaf)
+    logs = np.zeros(3001)
+    for rows, _, shares, target in model.layers(contexts, rank, leaf):
+        logs[rows] += np.log(shares[target, np.arange(len(rows))])
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for result in (exact_dedup.mark_copies(none), exact_dedup.drop_copies(none), substring_dedup.remove_repeats(none),
