@@ -110,14 +110,24 @@ def typed_coordinates(coords: DataFrame) -> DataFrame:
     )
 
 
+def _usable_coordinates(coords: DataFrame) -> DataFrame:
+    usable = typed_coordinates(coords).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return usable.withColumnRenamed(C, "_cc")
+
+
+def map_points(totals: DataFrame, coords: DataFrame) -> DataFrame:
+    """Country totals at every usable coordinate row; a country listed twice is two points."""
+    joined = totals.join(bounded_broadcast(_usable_coordinates(coords)), F.col(C) == F.col("_cc"))
+    return joined.select(C, "capital", "latitude", "longitude", "total_value")
+
+
 def country_geo(totals: DataFrame, coords: DataFrame) -> DataFrame:
     """Country totals with capital and numeric coordinates; unusable rows drop out.
 
     A country listed more than once keeps one usable coordinate row (the
     smallest by capital, latitude, longitude), so each country is one point.
     """
-    usable = typed_coordinates(coords).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    points = usable.groupBy(F.col(C).alias("_cc")).agg(
+    points = _usable_coordinates(coords).groupBy("_cc").agg(
         F.min(F.struct("capital", "latitude", "longitude")).alias("_p")).select("_cc", "_p.*")
     joined = totals.join(bounded_broadcast(points), F.col(C) == F.col("_cc"))
     return joined.select(C, "capital", "latitude", "longitude", "total_value")

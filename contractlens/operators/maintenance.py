@@ -144,6 +144,11 @@ FILE_ROWS = 2_000_000
 BUCKETS = (16, 100_000)  # fewest, and the most that Spark accepts
 
 
+def cluster_groups(rows: int) -> int:
+    """Number of groups for a clustered table of that many rows."""
+    return min(max(BUCKETS[0], -(-rows // BUCKET_ROWS)), BUCKETS[1])
+
+
 def write_clustered(df: DataFrame, path: str, key: str = "co_contractmanager",
                     sort: str = "co_datesigned", buckets: int | None = None) -> DataFrame:
     """Lay a table out in groups by ``key``, sorted by ``sort`` in each group.
@@ -155,7 +160,7 @@ def write_clustered(df: DataFrame, path: str, key: str = "co_contractmanager",
     session catalog; the rows read back equal the input exactly.
     """
     rows = df.count()
-    buckets = buckets or min(max(BUCKETS[0], -(-rows // BUCKET_ROWS)), BUCKETS[1])
+    buckets = buckets or cluster_groups(rows)
     # The same function of the key as Spark's own bucketing; the last column only parts ties.
     bucket = F.pmod(F.hash(key), F.lit(buckets))
     dealt = df.repartitionByRange(max(buckets, -(-rows // FILE_ROWS)), bucket, F.col(sort), F.xxhash64(*df.columns))

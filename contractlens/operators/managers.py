@@ -120,7 +120,7 @@ def sorted_preview(stats: DataFrame, by: str, ascending: bool = True, n: int = 1
 
 
 def manager_labels(stats: DataFrame, as_of) -> DataFrame:
-    """Display labels for manager statistics: money, compact money and count, share, idle time."""
+    """Display labels for manager statistics: money, compact money and count, share, idle time, last signing."""
     rows = known_statistics(shared(stats))
     grand = rows.select(F.sum(F.col("total_value").cast("double"))).scalar()
     v = F.col("total_value").cast("double")
@@ -131,6 +131,7 @@ def manager_labels(stats: DataFrame, as_of) -> DataFrame:
         X.compact_count("total_contracts").alias("compact_count"),
         X.percent_label(v * 100.0 / grand).alias("share_label"),
         X.duration_label(X.seconds_between("last_contract_date", ntz(as_of))).alias("idle_label"),
+        X.timestamp_label("last_contract_date").alias("last_signing_label"),
     )
 
 

@@ -41,3 +41,9 @@ def latest_run(spark: SparkSession, root: str) -> tuple[str | None, int]:
     """Name and number of the last finished run, (None, -1) before the first."""
     last = recorded_runs(spark, root).agg(F.max(F.struct("number", "run")).alias("last")).first()["last"]
     return (None, -1) if last is None else (last["run"], last["number"])
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` into a new folder and return it read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

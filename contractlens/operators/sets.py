@@ -79,3 +79,25 @@ def table_diff(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
                                F.when(F.col("_in_b").isNotNull(), F.lit("present")).alias("value_b")))
     found = F.when(both, F.filter(cells, lambda x: x.isNotNull())).otherwise(missing)
     return joined.select(*keys, F.explode(found).alias("_d")).select(*keys, "_d.*")
+
+
+def field_changes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Every field that differs between two versions of a table with unique keys.
+
+    Keys in one version only give a single row, 'left_only' or 'right_only', with an
+    empty column name and no values.
+    """
+    cells = table_diff(left, right, [key])
+    gone = F.col("column_name").isNull()
+    change = (F.when(~gone, F.lit("changed")).when(F.col("value_a").isNotNull(), F.lit("left_only"))
+              .otherwise(F.lit("right_only")))
+    return cells.select(key, change.alias("change"), F.coalesce("column_name", F.lit("")).alias("column_name"),
+                        F.when(~gone, F.col("value_a")).alias("left_value"), F.when(~gone, F.col("value_b")).alias("right_value"))
+
+
+def match_report(left: DataFrame, right: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row: whether the row counts, the columns and the data of two tables match."""
+    rows = [df.select(F.count(F.lit(1))).scalar() for df in (left, right)]
+    return changes.agg(F.count(F.lit(1)).alias("changes")).select(
+        rows[0].alias("left_rows"), rows[1].alias("right_rows"), (rows[0] == rows[1]).alias("row_counts_match"),
+        F.lit(left.dtypes == right.dtypes).alias("columns_match"), (F.col("changes") == 0).alias("data_match"))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contractlens.operators import geography as geo
 from contractlens.operators import reshape, trends
-from contractlens.plans.reports import country_report
+from contractlens.plans.figures import cells_sql, columns_sql, country_figures, write_figures
+from contractlens.plans.reports import Report, country_report
+from contractlens.session import scratch_path
 from contractlens.sources.tables import load_tables
 
 
@@ -70,11 +72,19 @@ def run_growth_ranking(spark: SparkSession, root: str) -> DataFrame:
     return trends.growth_ranking(trends.country_growth(country_values(spark, root)), 5)
 
 
-def run_country_report(spark: SparkSession, root: str) -> DataFrame:
+def _report(spark: SparkSession, root: str) -> Report:
     t = load_tables(spark, root)
-    report = country_report(t.contract, t.customer_master, t.country, t.country_coords, t.region_lookup,
-                            persist=False)
-    return report["values"]
+    return country_report(t.contract, t.customer_master, t.country, t.country_coords, t.region_lookup)
+
+
+def run_country_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write all outputs of the country report and return its values per country and year."""
+    return _report(spark, root).write(scratch_path(spark, "country_report"))["values"]
+
+
+def run_country_report_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """All figures of the country report in one long table."""
+    return write_figures(_report(spark, root), country_figures, scratch_path(spark, "country_figures"))
 
 
 NY = """ny AS (
@@ -149,9 +159,10 @@ pts AS (SELECT country_name, capital,
                CASE WHEN regexp_full_match(trim(longitude), {_NUMBER}) THEN CAST(trim(longitude) AS DOUBLE) END
                  AS longitude
         FROM country_coords),
+usable AS (SELECT * FROM pts WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 one AS (SELECT country_name, capital, latitude, longitude,
                row_number() OVER (PARTITION BY country_name ORDER BY capital NULLS FIRST, latitude, longitude) AS k
-        FROM pts WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+        FROM usable)
 SELECT ct.country_name, one.capital, one.latitude, one.longitude, ct.total_value
 FROM ct JOIN one ON one.country_name = ct.country_name AND one.k = 1
 """
@@ -198,3 +209,25 @@ d AS (SELECT 'decline' AS list, row_number() OVER (ORDER BY avg_growth ASC, coun
 SELECT list, CAST(rank AS INTEGER) AS rank, country_name, avg_growth
 FROM (SELECT * FROM t WHERE rank <= 5 UNION ALL SELECT * FROM d WHERE rank <= 5)
 """
+
+_TOTALS_RANKED = TOP_COUNTRIES_SQL.replace("ny.contract_year, ny.total_contract_value,", "")
+_TOP_MATRIX = f"""
+WITH {NY}, y AS (SELECT DISTINCT contract_year FROM ny), t AS (SELECT DISTINCT country_name FROM ({_TOTALS_RANKED}))
+SELECT t.country_name, y.contract_year, coalesce(ny.total_contract_value, 0) AS v
+FROM t CROSS JOIN y LEFT JOIN ny ON ny.country_name = t.country_name AND ny.contract_year = y.contract_year
+"""
+_POINTS = COUNTRY_GEO_SQL[:COUNTRY_GEO_SQL.index("SELECT ct.country_name")] + """
+SELECT ct.country_name, latitude, longitude, total_value FROM ct JOIN usable USING (country_name)"""
+
+COUNTRY_REPORT_OUTPUTS_SQL = "\nUNION ALL\n".join([
+    cells_sql("ranking", f"SELECT DISTINCT country_name, country_total FROM ({_TOTALS_RANKED})",
+              "country_name", "'total_value'", "country_total"),
+    cells_sql("matrix", _TOP_MATRIX, "country_name", "contract_year", "v"),
+    columns_sql("regions", REGION_TOTALS_SQL, "total_value", "region"),
+    cells_sql("growth", COUNTRY_GROWTH_SQL, "country_name", "contract_year", "growth_pct"),
+    columns_sql("growth", f"SELECT DISTINCT country_name, avg_growth FROM ({COUNTRY_GROWTH_SQL})", "avg_growth", "country_name"),
+    cells_sql("movers", COUNTRY_MOVERS_SQL, "country_name", "direction", "rate"),
+    columns_sql("map", _POINTS, "latitude longitude total_value", "country_name"),
+    columns_sql("summary", COUNTRY_SUMMARY_SQL, "row_count total_value avg_value unique_countries unique_years"),
+    columns_sql("summary", COUNTRY_SUMMARY_SQL, "top_country_value", "coalesce(top_country, '')"),
+])

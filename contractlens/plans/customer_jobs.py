@@ -12,7 +12,9 @@ from contractlens.operators import customers as cu
 from contractlens.operators import reshape, search, trends
 from contractlens.operators.filters import drop_zero_groups, lookback_cutoff
 from contractlens.plans.defaults import AS_OF
+from contractlens.plans.figures import cells_sql, columns_sql, customer_figures, write_figures
 from contractlens.plans.reports import customer_report
+from contractlens.session import scratch_path
 from contractlens.sources.tables import load_tables
 
 SEARCH_TERM = "venor"
@@ -93,8 +95,16 @@ def run_customer_year_lookback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_customer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write all outputs of the customer report and return its values per name and year."""
     t = load_tables(spark, root)
-    return customer_report(t.contract, t.customer_master, persist=False)["values"]
+    return customer_report(t.contract, t.customer_master).write(scratch_path(spark, "customer_report"))["values"]
+
+
+def run_customer_report_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """All figures of the customer report in one long table."""
+    t = load_tables(spark, root)
+    report = customer_report(t.contract, t.customer_master)
+    return write_figures(report, customer_figures, scratch_path(spark, "customer_figures"))
 
 
 def run_name_search(spark: SparkSession, root: str) -> DataFrame:
@@ -285,3 +295,24 @@ SELECT c_name, CAST(match_rank AS INTEGER) AS match_rank,
        CAST(row_number() OVER (ORDER BY match_rank, c_name) AS INTEGER) AS position
 FROM m
 """
+
+_TOP_MATRIX = f"""
+WITH {CY},
+f AS (SELECT c_name, contract_year, coalesce(total_contract_value, 0) AS v FROM cy),
+k AS (SELECT * FROM f WHERE c_name IN (SELECT c_name FROM f WHERE v <> 0)),
+y AS (SELECT DISTINCT contract_year FROM k WHERE v <> 0),
+n AS (SELECT c_name FROM k GROUP BY c_name ORDER BY sum(v) DESC, c_name LIMIT 20)
+SELECT n.c_name, y.contract_year, coalesce(k.v, 0) AS v
+FROM n CROSS JOIN y LEFT JOIN k ON k.c_name = n.c_name AND k.contract_year = y.contract_year
+"""
+
+CUSTOMER_REPORT_OUTPUTS_SQL = "\nUNION ALL\n".join([
+    cells_sql("matrix", _TOP_MATRIX, "c_name", "contract_year", "v"),
+    columns_sql("trend", YEARLY_GROWTH_SQL, "total_value growth_pct", "contract_year"),
+    columns_sql("trend", TREND_SUMMARY_SQL, "years_observed cagr cagr_calendar avg_growth best_year worst_year"),
+    cells_sql("movers", CUSTOMER_MOVERS_SQL, "c_name", "direction", "amount"),
+    columns_sql("segments", LIFECYCLE_SEGMENTS_SQL, "total_value avg_value customer_count", "segment"),
+    columns_sql("summary", CUSTOMER_SUMMARY_SQL,
+                "row_count total_value avg_value median_value q25 q75 unique_customers unique_years avg_customer_longevity"),
+    columns_sql("summary", CUSTOMER_SUMMARY_SQL, "top_customer_value", "coalesce(top_customer, '')"),
+])

@@ -153,7 +153,8 @@ SELECT co_contractmanager,
        CASE WHEN s IS NULL THEN NULL
             WHEN s < 60 THEN format('{{:.1f}}', s) || 's'
             WHEN s < 3600 THEN format('{{:.1f}}', s / 60.0) || 'm'
-            ELSE format('{{:.1f}}', s / 3600.0) || 'h' END AS idle_label
+            ELSE format('{{:.1f}}', s / 3600.0) || 'h' END AS idle_label,
+       strftime(last_contract_date, '%Y-%m-%d %H:%M:%S') AS last_signing_label
 FROM k
 """
 

@@ -21,6 +21,7 @@ from contractlens.operators import reshape, trends
 from contractlens.operators import status as st
 from contractlens.operators.common import require
 from contractlens.operators.filters import drop_zero_groups, filter_min_total
+from contractlens.operators.publishing import write_table
 
 
 class Report(Mapping):
@@ -51,6 +52,13 @@ class Report(Mapping):
     def __len__(self) -> int:
         return len(self._outputs)
 
+    def write(self, folder: str) -> dict[str, DataFrame]:
+        """Write every output as a table of its own below ``folder`` and return the tables."""
+        try:
+            return {name: write_table(self[name], f"{folder}/{name}") for name in self}
+        finally:
+            self.release()
+
     def release(self) -> None:
         if self._base is not None and self._persist:
             self._base.unpersist()
@@ -159,6 +167,7 @@ def country_report(contract: DataFrame, customer: DataFrame, country: DataFrame,
         "growth": trends.country_growth,
         "movers": lambda ny: trends.country_movers(trends.country_growth(ny), 15),
         "map": lambda ny: geo.country_geo(geo.country_totals(ny), coords),
+        "points": lambda ny: geo.map_points(geo.country_totals(ny), coords),
         "summary": geo.country_summary,
         "ranking_report": lambda ny: trends.growth_ranking(trends.country_growth(ny), 5),
     }, persist)

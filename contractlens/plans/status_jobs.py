@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contractlens.operators import status as st
 from contractlens.operators.reshape import status_matrix_wide, status_pivot
+from contractlens.plans.figures import cells_sql, columns_sql, status_figures, write_figures
 from contractlens.plans.reports import status_report
+from contractlens.session import scratch_path
 from contractlens.sources.tables import load_tables
 
 # Parameters the jobs use when run without arguments.
@@ -101,8 +103,15 @@ def run_manager_range_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write all outputs of the status report and return its totals per manager and status."""
     t = load_tables(spark, root)
-    return status_report(t.contract, t.employee, persist=False)["totals"]
+    return status_report(t.contract, t.employee).write(scratch_path(spark, "status_report"))["totals"]
+
+
+def run_status_report_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """All figures of the status report in one long table."""
+    t = load_tables(spark, root)
+    return write_figures(status_report(t.contract, t.employee), status_figures, scratch_path(spark, "status_figures"))
 
 
 _POSITIVE = "pos AS (SELECT * FROM contract WHERE co_amount > 0)"
@@ -301,3 +310,25 @@ FROM rec r LEFT JOIN employee e ON e.e_empkey = r.co_contractmanager
 WHERE r.co_status IS NOT NULL
 GROUP BY r.co_contractmanager, e.e_name, r.co_status
 """
+
+
+def _of_top_managers(sql: str) -> str:
+    """The same query over the contracts of the most active managers alone."""
+    chosen = f"SELECT * FROM contract WHERE co_contractmanager IN (SELECT co_contractmanager FROM ({TOP_MANAGERS_SQL}))"
+    return sql.replace("FROM contract", f"FROM ({chosen}) contract")
+
+
+_RANKING, _SUMMARY = _of_top_managers(MANAGER_PERFORMANCE_SQL), _of_top_managers(STATUS_SUMMARY_SQL)
+_COUNTS = f"""
+SELECT total_contracts AS raw_count, total_contracts AS after_amount_count, total_contracts AS after_status_count,
+       (SELECT count(*) FROM ({STATUS_REPORT_SQL})) AS group_count FROM ({_SUMMARY})"""
+
+STATUS_REPORT_OUTPUTS_SQL = "\nUNION ALL\n".join([
+    cells_sql("matrix", _of_top_managers(STATUS_PIVOT_SQL), "co_contractmanager", "co_status", "total_value"),
+    columns_sql("shares", _of_top_managers(STATUS_DISTRIBUTION_SQL), "total_value percentage manager_count", "co_status"),
+    columns_sql("ranking", _RANKING, "rank total_value top_status_value status_count", "co_contractmanager"),
+    cells_sql("top_status", _RANKING, "co_contractmanager", "top_status", "top_status_value"),
+    columns_sql("summary", _SUMMARY, "total_contracts total_value avg_value max_value min_value unique_managers unique_statuses"),
+    columns_sql("summary", _SUMMARY, "top_manager_value", "top_manager"),
+    columns_sql("funnel", _COUNTS, "raw_count after_amount_count after_status_count group_count"),
+])

@@ -7,6 +7,7 @@ years never depend on the session time zone, and every key is text.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -122,6 +123,43 @@ CONTRACT_CHANGES = StructType(
     + [StructField("op", StringType(), True), StructField("received_at", TimestampNTZType(), True)]
 )
 
+# The order tables.  Every column but the audit times is required; files may hold
+# other types (whole-number keys, floating-point money), see ``sources.typed``.
+_AUDIT = [("created_at", TimestampNTZType(), True), ("updated_at", TimestampNTZType(), True)]
+
+
+def _required(texts: str = "", **others) -> list[tuple]:
+    """Required columns: names of text columns, then other columns by type."""
+    return [(name, StringType(), False) for name in texts.split()] + [(n, t, False) for n, t in others.items()]
+
+
+ORDERS = _schema(
+    *_required("o_orderkey o_custkey o_orderstatus", o_totalprice=BALANCE, o_orderdate=DateType()),
+    *_required("o_orderpriority o_clerk", o_shippriority=IntegerType()), *_required("o_comment"), *_AUDIT)
+
+LINEITEM = _schema(
+    *_required("l_orderkey l_partkey l_suppkey l_linenumber", l_quantity=BALANCE, l_extendedprice=BALANCE,
+               l_discount=BALANCE, l_tax=BALANCE),
+    *_required("l_returnflag l_linestatus", l_shipdate=DateType(), l_commitdate=DateType(), l_receiptdate=DateType()),
+    *_required("l_shipinstruct l_shipmode l_comment"), *_AUDIT)
+
+PART = _schema(
+    *_required("p_partkey p_name p_mfgr p_brand p_type", p_size=IntegerType()),
+    *_required("p_container", p_retailprice=BALANCE), *_required("p_comment"), *_AUDIT)
+
+PARTSUPP = _schema(
+    *_required("ps_partkey ps_suppkey", ps_availqty=IntegerType(), ps_supplycost=BALANCE), *_required("ps_comment"))
+
+REGION = _schema(*_required(r_regionkey=IntegerType()), *_required("r_name r_comment"))
+
+ORDER_SCHEMAS: dict[str, StructType] = {
+    "orders": ORDERS,
+    "lineitem": LINEITEM,
+    "part": PART,
+    "partsupp": PARTSUPP,
+    "region": REGION,
+}
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "contract": CONTRACT,
     "customer_master": CUSTOMER_MASTER,

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["contract", "customer_master", "employee", "country", "country_coords",
-          "region_lookup", "record_metadata", "contract_changes", "part"]
+          "region_lookup", "record_metadata", "contract_changes", "part", "orders", "lineitem"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -21,6 +21,7 @@ CASES = [
     (cj.run_customer_change, cj.CUSTOMER_CHANGE_SQL),
     (cj.run_customer_movers, cj.CUSTOMER_MOVERS_SQL),
     (cj.run_customer_report, cj.CUSTOMER_REPORT_SQL),
+    (cj.run_customer_report_outputs, cj.CUSTOMER_REPORT_OUTPUTS_SQL),
     (cj.run_name_search, cj.NAME_SEARCH_SQL),
 ]
 

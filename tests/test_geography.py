@@ -17,6 +17,7 @@ CASES = [
     (gj.run_country_movers, gj.COUNTRY_MOVERS_SQL),
     (gj.run_growth_ranking, gj.GROWTH_RANKING_SQL),
     (gj.run_country_report, gj.COUNTRY_REPORT_SQL),
+    (gj.run_country_report_outputs, gj.COUNTRY_REPORT_OUTPUTS_SQL),
 ]
 
 

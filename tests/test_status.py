@@ -21,6 +21,7 @@ CASES = [
     (sj.run_amount_preset_contracts, sj.AMOUNT_PRESET_CONTRACTS_SQL),
     (sj.run_manager_range_totals, sj.MANAGER_RANGE_TOTALS_SQL),
     (sj.run_status_report, sj.STATUS_REPORT_SQL),
+    (sj.run_status_report_outputs, sj.STATUS_REPORT_OUTPUTS_SQL),
 ]
 
 
