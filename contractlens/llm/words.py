@@ -78,16 +78,19 @@ class RunHasher:
 
 
 class Words:
-    """The words of a slice of documents: byte spans, hashes and document bounds."""
+    """The words of a slice of documents: byte spans, hashes and document bounds.
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False):
+    ``gaps`` marks the bytes that part words, by default white space.
+    """
+
+    def __init__(self, texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = SPACES):
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, offsets, data = texts.buffers()
         at = np.frombuffer(offsets, dtype=np.int64)[texts.offset: texts.offset + len(texts) + 1]
         raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
         self.data = raw[at[0]: at[-1]]
         self.text_bounds = at - at[0]
-        letter = ~SPACES[self.data]
+        letter = ~gaps[self.data]
         first, last = letter.copy(), letter.copy()
         first[1:] &= ~letter[:-1]
         last[:-1] &= ~letter[1:]
