@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractlens.llm import (decontamination, exact_dedup, language, language_model, packing, quality, set_join,
-                              sharding, substring_dedup, toxicity)
+from contractlens.llm import (decontamination, exact_dedup, language, language_model, minhash, packing, quality,
+                              ranked_search, set_join, sharding, substring_dedup, toxicity)
 from contractlens.llm.samples import fold, labelled_sample
 
 SEQUENCE_TOKENS = 4096
@@ -97,3 +97,14 @@ def run_language_model(spark: SparkSession, root: str) -> DataFrame:
     scores = language_model.score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def run_ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 best-matching documents for every benchmark item."""
+    return ranked_search.best_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def run_minhash(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate classes by MinHash: at least 80 percent of all 4-word shingles in common."""
+    classes = minhash.near_duplicates(_documents(spark, root), shingle=4, least=80)
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -2,17 +2,12 @@
 
 The global order of all shingles is the order of their 64-bit hashes.  It is cut
 into fragments, and so is every document's set.  If two sets differ in at most D
-shingles, then of D + 1 fragments at least one is equal in both; so documents are
-compared only where a whole fragment agrees.  No link above the threshold is lost,
-and a frequent shingle alone brings no documents together.  For the pairs that
-meet, overlaps are counted fragment by fragment and summed.
-
-Documents with equal sets form one node and are never compared with each other.
-In a group of nodes that share a fragment, one leader is compared with all members
-first; what it links is one component and needs no further comparison.  After a few
-such rounds, the groups that are still not one component are compared in blocks
-of bounded size, by bit sketches that never exceed the true difference of two sets.
-Only pairs that the sketches cannot rule out leave a block.
+shingles, then at most D fragments differ; so documents are compared only where whole
+fragments agree, and only if a document shares as many fragments as a link needs.  No
+link above the threshold is lost, and a common phrase alone brings no documents together.
+For the pairs that meet, overlaps are counted fragment by fragment and summed.
+
+Bit sketches that never exceed the true difference of two sets come before that.
 
 Defined results: a text without words, or a NULL text, has an empty set and links
 with nothing; a text with fewer words than a shingle has one shingle, the whole
@@ -22,68 +17,16 @@ sequence; rows that repeat an id keep a row each.  Other columns are not looked
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contractlens.llm.components import components
-from contractlens.llm.storage import stored
-from contractlens.llm.words import RunHasher, Words, batch_of, longs, mixed, slices
+from contractlens.llm.near_links import Sets, Sketch, drop_linked, link_classes
+from contractlens.llm.words import mixed
 
-COUNTED_FRAGMENTS = 4  # parts of a set whose overlaps are counted separately
-LEADER_ROUNDS = 2  # rounds in which one node of each group is compared with the others
-BLOCK_NODES = 2_000  # nodes of one group that a task compares with as many others
 SKETCH_BITS = 1024
-HELD_MARKS = 4_000_000  # signatures that a task gathers before it sends them
-BUCKET_SHINGLES = 16_000_000  # shingles whose signatures are matched in one group
-LEAST_BUCKETS = 256
-
-
-class Sets:
-    """Shingle sets of a slice of documents: hashes sorted by document, then by value."""
-
-    def __init__(self, texts: pa.Array, shingle: int):
-        words = Words(texts, fold_case=True)
-        hasher = RunHasher(words.hashes)
-        grams = hasher.grams(shingle)
-        inside = np.flatnonzero(words.doc[: len(grams)] == words.doc[shingle - 1:]) if len(grams) else np.zeros(0, int)
-        short = np.flatnonzero((words.counts > 0) & (words.counts < shingle))
-        hashes = np.concatenate([grams[inside], hasher.runs(words.bounds[short], words.bounds[short + 1])])
-        doc = np.concatenate([words.doc[inside], short])
-        order = np.argsort(hashes)
-        narrow = doc[order].astype(np.uint16 if len(texts) < 1 << 16 else np.int64)
-        order = order[np.argsort(narrow, kind="stable")]
-        hashes, doc = hashes[order], doc[order]
-        new = np.ones(len(hashes), dtype=bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
-        self.hashes, self.doc = hashes[new], doc[new]
-        self.sizes = np.bincount(self.doc, minlength=len(texts))
-        self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
-
-    def nodes(self, n: int) -> np.ndarray:
-        """One hash for the whole set of each document."""
-        return mixed(self.sums(self.doc, n) + self.sizes.astype(np.uint64))
-
-    def sketches(self, n: int) -> np.ndarray:
-        """Bits that tell whether an odd number of shingles falls on each place, as rows of longs.
-
-        A shingle in only one of two sets changes one bit, so two sketches differ in
-        no more bits than the sets differ in shingles.
-        """
-        places = self.doc * SKETCH_BITS + (self.hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-        odd = np.bincount(places, minlength=n * SKETCH_BITS) & 1
-        return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n, -1)
-
-    def sums(self, group: np.ndarray, n: int) -> np.ndarray:
-        """Order-free hash of the shingles of each group; groups are ascending."""
-        total = np.zeros(n, dtype=np.uint64)
-        if len(group):
-            first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-            total[group[first]] = np.add.reduceat(mixed(self.hashes + np.uint64(1)), first)
-        return total
 
 
 def size_classes(least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,17 +44,27 @@ def size_classes(least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     return upper, differ + 1 + (differ + 7) // 8
 
 
-def signatures(sets: Sets, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fragment signatures and the document of each.
+@dataclass
+class Cut:
+    """The sets of a slice of documents, cut as one size class says.
 
-    A document is cut as its own size class says, and once more as the next class
-    says if a linked set can be that large.  Empty fragments are alike in many sets, so
-    they count only where a linked set could differ in all the others.
+    A document is cut as its own class says, and once more as the next class says if a
+    linked set can be that large.
     """
+
+    size_class: np.ndarray  # of each document
+    use: np.ndarray  # which shingles belong to a cut document
+    group: np.ndarray  # fragment of each of these shingles, counted over all documents
+    base: np.ndarray  # first fragment of each document
+    doc: np.ndarray  # document of each fragment
+    filled: np.ndarray  # whether the fragment has any shingle
+    spare: np.ndarray  # filled fragments beyond those in which a linked set could differ, by document
+
+
+def cuts(sets: Sets, least: int) -> Iterator[Cut]:
     upper, fragments = size_classes(least, int(sets.sizes.max(initial=1)))
     upper, fragments = np.append(upper, upper[-1] * 4), np.append(fragments, size_classes(least, int(upper[-1]) + 1)[1][-1])
     own = np.searchsorted(upper, sets.sizes)
-    out, docs = [], []
     for step in (0, 1):
         size_class = np.minimum(own + step, len(upper) - 1)
         parts = np.where(sets.sizes > 0, fragments[size_class], 0)
@@ -121,170 +74,61 @@ def signatures(sets: Sets, least: int) -> tuple[np.ndarray, np.ndarray]:
         base = np.concatenate([[0], np.cumsum(parts)])
         use = parts[sets.doc] > 0
         part = ((sets.hashes >> np.uint64(32)) * parts[sets.doc].astype(np.uint64)) >> np.uint64(32)
-        group = base[sets.doc] + part.astype(np.int64)
-        chosen = Sets.__new__(Sets)
-        chosen.hashes = sets.hashes[use]
-        total = chosen.sums(group[use], int(base[-1]))
+        group = (base[sets.doc] + part.astype(np.int64))[use]
         doc = np.repeat(np.arange(len(parts)), parts)
-        place = (np.arange(base[-1]) - base[doc]).astype(np.uint64)
-        marks = mixed(total ^ mixed((size_class[doc].astype(np.uint64) << np.uint64(40)) + place))
-        filled = np.bincount(group[use], minlength=int(base[-1])) > 0
+        filled = np.bincount(group, minlength=int(base[-1])) > 0
         largest = np.minimum(sets.sizes * 100 // least, upper[size_class])
         differ = (100 - least) * (sets.sizes + largest) // (100 + least)
-        enough = np.bincount(doc[filled], minlength=len(parts)) > differ
-        kept = filled | ~enough[doc]
+        yield Cut(size_class, use, group, base, doc, filled, np.bincount(doc[filled], minlength=len(parts)) - differ)
+
+
+def signatures(sets: Sets, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fragment signatures and the document of each.
+
+    Empty fragments are alike in many sets, so they count only where a linked set could
+    differ in all the others.
+    """
+    out, docs = [], []
+    for cut in cuts(sets, least):
+        chosen = Sets.__new__(Sets)
+        chosen.hashes = sets.hashes[cut.use]
+        total = chosen.sums(cut.group, int(cut.base[-1]))
+        place = (np.arange(cut.base[-1]) - cut.base[cut.doc]).astype(np.uint64)
+        marks = mixed(total ^ mixed((cut.size_class[cut.doc].astype(np.uint64) << np.uint64(40)) + place))
+        kept = cut.filled | (cut.spare <= 0)[cut.doc]
         out.append(marks[kept])
-        docs.append(doc[kept])
+        docs.append(cut.doc[kept])
     return np.concatenate(out), np.concatenate(docs)
 
 
-def _nodes(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id, size of the set and its ``node``, a hash of the set."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = Sets(batch.column("text"), shingle)
-            yield batch_of(doc_id=batch.column("doc_id"), n_shingles=pa.array(sets.sizes, pa.int64()),
-                           node=longs(sets.nodes(batch.num_rows)))
+def fragments_needed(sets: Sets, n: int, least: int) -> np.ndarray:
+    """How many fragments each document shares with any document that it links to, at least."""
+    needed = np.full(n, np.iinfo(np.int64).max)
+    for cut in cuts(sets, least):
+        in_use = np.diff(cut.base) > 0
+        needed[in_use] = np.minimum(needed, np.maximum(cut.spare, 1))[in_use]
+    return needed
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, node long")
 
+class ParitySketch(Sketch):
+    """Bits that tell whether an odd number of shingles falls on each place.
 
-def _packed(marks: np.ndarray, nodes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Marks by bucket: 32 bits of each signature and the upper 40 bits of its node."""
-    order = np.lexsort((nodes, marks))
-    marks, nodes = marks[order], nodes[order]
-    new = np.ones(len(marks), dtype=bool)
-    new[1:] = (marks[1:] != marks[:-1]) | (nodes[1:] != nodes[:-1])
-    marks, nodes = marks[new], nodes[new]
-    used, first = np.unique(((marks >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), return_index=True)
-    bounds = np.append(first, len(marks))
-    low = marks.astype(np.uint32)
-    high = np.ascontiguousarray(nodes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:])
-    spans = list(zip(bounds[:-1], bounds[1:]))
-    return batch_of(bucket=pa.array(used.astype(np.int64)), marks=pa.array([low[i:j].tobytes() for i, j in spans], pa.binary()),
-                    nodes=pa.array([high[i:j].tobytes() for i, j in spans], pa.binary()))
+    A shingle in only one of two sets changes one bit, so two sketches differ in no more
+    bits than the sets differ in shingles.
+    """
 
+    longs = SKETCH_BITS // 64
 
-def _shared_fragments(docs: DataFrame, shingle: int, least: int, buckets: int) -> DataFrame:
-    """Signatures of more than one node: signature, members and ``short``, 40 bits of the node.
+    def __init__(self, least: int):
+        self.least = least
 
-    Most signatures occur once, so they travel packed, nine bytes each, and only those
-    that meet another become rows.  Shortened hashes may bring strangers together,
-    which costs a comparison, but never part equal signatures.
-    """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in slices(batches):
-            sets = Sets(batch.column("text"), shingle)
-            marks, doc = signatures(sets, least)
-            held.append((marks, sets.nodes(batch.num_rows)[doc]))
-            n += len(marks)
-            if n > HELD_MARKS:
-                yield _packed(*map(np.concatenate, zip(*held)), buckets)
-                held, n = [], 0
-        if n:
-            yield _packed(*map(np.concatenate, zip(*held)), buckets)
-
-    def meet(key: tuple, rows: pa.Table) -> pa.Table:
-        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint32)
-        nodes = np.zeros((len(marks), 8), np.uint8)
-        nodes[:, :5] = np.frombuffer(b"".join(rows["nodes"].to_pylist()), np.uint8).reshape(-1, 5)
-        nodes = nodes.view("<u8").ravel()
-        order = np.argsort(marks, kind="stable")
-        marks, nodes = marks[order], nodes[order]
-        same = marks[1:] == marks[:-1]
-        again = np.append(same, False) | np.insert(same, 0, False)
-        pairs = np.unique(np.stack([marks[again].astype(np.uint64), nodes[again]], axis=1), axis=0)
-        _, which, members = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
-        members = members[which]
-        pairs, members = pairs[members > 1], members[members > 1]
-        return pa.table({"signature": longs(pairs[:, 0] + np.uint64(key[0].as_py() << 32)),
-                         "short": longs(pairs[:, 1]), "members": pa.array(members, pa.int64())})
-
-    return (docs.select("text").mapInArrow(pack, "bucket long, marks binary, nodes binary")
-            .groupBy("bucket").applyInArrow(meet, "signature long, short long, members long"))
-
-
-def _sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """The set of every row (node, text) in counted fragments, the first with the sketch."""
-    longs_each = SKETCH_BITS // 64
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            n = batch.num_rows
-            sets = Sets(batch.column("text"), shingle)
-            part = (sets.hashes >> np.uint64(62)).astype(np.int64)
-            sizes = np.bincount(sets.doc * COUNTED_FRAGMENTS + part, minlength=n * COUNTED_FRAGMENTS)
-            first = np.tile(np.arange(COUNTED_FRAGMENTS) == 0, n)
-            bounds = np.concatenate([[0], np.cumsum(first * longs_each)])
-            yield batch_of(node=batch.column("node").take(pa.array(np.repeat(np.arange(n), COUNTED_FRAGMENTS))),
-                           fragment=pa.array(np.tile(np.arange(COUNTED_FRAGMENTS), n), pa.int32()),
-                           shingles=pa.ListArray.from_arrays(
-                               pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), longs(sets.hashes)),
-                           sketch=pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.sketches(n).ravel())))
-
-    return docs.select("node", "text").mapInArrow(
-        rows, "node long, fragment int, shingles array<long>, sketch array<long>")
-
-
-def _possible(pairs: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
-    """Pairs (node, other, sizes) that their sketches do not rule out."""
-    others = sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
-    bits = F.aggregate(F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
-                       F.lit(0), lambda total, n: total + n)
-    return (pairs.join(sketches, "node").join(others, "other")
-            .where(bits * (100 + least) <= F.col("sizes") * (100 - least)).select("node", "other", "sizes"))
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The pairs (node, other) that reach the threshold, from overlaps summed over fragments."""
-    pairs = stored(pairs, "possible-pairs")
-    ends = pairs.select("node", "other", "sizes", F.explode(F.array("node", "other")).alias("end"))
-    fragments = sets.select(F.col("node").alias("end"), "fragment", "shingles")
-    both = (ends.join(fragments, "end").groupBy("node", "other", "sizes", "fragment")
-            .agg(F.collect_list("shingles").alias("sets")))
-    common = F.size(F.array_intersect(F.col("sets")[0], F.col("sets")[1])).cast("long")
-    return (both.select("node", "other", "sizes", common.alias("common"))
-            .groupBy("node", "other", "sizes").agg(F.sum("common").alias("common"))
-            .where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * least)
-            .select("node", "other"))
-
-
-def _compared_in_blocks(groups: DataFrame, sketches: DataFrame, least: int) -> DataFrame:
-    """Pairs within groups (signature, node, component, ...) that may link different components."""
-    blocks = F.ceil(F.col("members") / BLOCK_NODES)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    rows = (groups.withColumn("own", own)
-            .withColumn("mate", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-            .withColumn("low", F.least("own", "mate")).withColumn("high", F.greatest("own", "mate"))
-            .join(sketches, "node")
-            .select("signature", "low", "high", "own", "node", "component", "n_shingles", "sketch"))
-
-    def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("node", ignore_index=True)
-        bits = np.stack(block["sketch"].to_numpy()).view(np.uint64)
-        node, part, size, own = (block[c].to_numpy() for c in ("node", "component", "n_shingles", "own"))
-        found = []
-        for i in range(len(block) - 1):
-            sizes = size[i] + size[i + 1:]
-            differ = np.bitwise_count(bits[i] ^ bits[i + 1:]).sum(axis=1, dtype=np.int64)
-            may = (part[i] != part[i + 1:]) & (differ * (100 + least) <= sizes * (100 - least))
-            if key[1] != key[2]:  # pairs inside a block are compared where the block meets itself
-                may &= own[i] != own[i + 1:]
-            at = np.flatnonzero(may)
-            found.append((np.full(len(at), node[i]), node[i + 1:][at], sizes[at]))
-        node, other, sizes = (np.concatenate(x) for x in zip(*found)) if found else ([], [], [])
-        return pd.DataFrame({"node": node, "other": other, "sizes": sizes}).astype("int64")
-
-    return (rows.groupBy("signature", "low", "high")
-            .applyInPandas(compare, "node long, other long, sizes long").distinct())
-
-
-def _labelled(groups: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Add the component that each node is known to be in."""
-    if labels is None:
-        return groups.withColumn("component", F.col("node"))
-    return groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    def of(self, sets: Sets, n: int) -> np.ndarray:
+        places = sets.doc * SKETCH_BITS + (sets.hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+        odd = np.bincount(places, minlength=n * SKETCH_BITS) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n, -1)
+
+    def may_link(self, differ, sizes):
+        return differ * (100 + self.least) <= sizes * (100 - self.least)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataFrame:
@@ -292,60 +136,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataF
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
     """
-    nodes = stored(_nodes(docs, shingle), "shingle-nodes")
-    shingles = nodes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    groups = _shared_fragments(docs, shingle, least, LEAST_BUCKETS + shingles // BUCKET_SHINGLES)
-    sizes = nodes.select("node", "n_shingles", F.shiftrightunsigned("node", 24).alias("short")).distinct()
-    groups = stored(groups.join(sizes, "short").drop("short"), "shared-fragments")
-
-    compared = groups.select("node").distinct()
-    readers = nodes.join(compared, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(readers, "doc_id")
-    sets = stored(_sets(texts, shingle), "shingle-sets")
-
-    sketches = sets.where("fragment = 0").select("node", "sketch")
-
-    links, labels = None, None
-    for turn in range(LEADER_ROUNDS + 1):
-        groups = _labelled(groups, labels)
-        if turn < LEADER_ROUNDS:
-            # Nodes are hashes: the smallest is a random member, and the same one in many groups.
-            leaders = (groups.groupBy("signature").agg(F.min(F.struct("node", "component", "n_shingles")).alias("leader"))
-                       .select("signature", "leader.*").withColumnsRenamed(
-                           {"node": "leader", "component": "leader_component", "n_shingles": "leader_size"}))
-            groups = groups.join(leaders, "signature").where("node <> leader")
-            sizes = F.col("n_shingles") + F.col("leader_size")
-            alike = F.least("n_shingles", "leader_size") * 100 >= F.greatest("n_shingles", "leader_size") * least
-            pairs = _possible(groups.where("component <> leader_component").where(alike)
-                              .select(F.col("leader").alias("node"), F.col("node").alias("other"), sizes.alias("sizes"))
-                              .distinct(), sketches, least)
-        else:
-            pairs = _compared_in_blocks(groups, sketches, least)
-        found = stored(_linked(pairs, sets, least), "near-duplicate-links")
-        links = found if links is None else links.unionByName(found)
-        labels = stored(components(links), "near-duplicate-components")
-        groups = groups.select("signature", "node", "n_shingles", "members")
-        unfinished = (_labelled(groups, labels).groupBy("signature")
-                      .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                      .where("low <> high").select("signature"))
-        if turn < LEADER_ROUNDS:
-            groups = stored(groups.join(unfinished, "signature", "left_semi"), "shared-fragments")
-
-    rows = nodes.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
-    rows = rows.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
-    firsts = (rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("node", "first"))
-    return (rows.select("doc_id", "n_shingles", "node").join(firsts, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")))
+    return link_classes(docs, shingle, least, lambda sets, n: signatures(sets, least), ParitySketch(least),
+                        F.col("n_shingles") * ((100 - least) * 3 / (100 + least)),
+                        lambda sets, n: fragments_needed(sets, n, least))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataFrame:
-    """The documents without those that link to a smaller id, with all their columns.
-
-    Where rows repeat an id, they stay if any of them would.
-    """
-    classes = near_duplicates(docs, shingle, least)
-    stays = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
-    gone = (classes.groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where("not stays")
-            .select(F.col("doc_id").alias("_gone")))
-    return docs.join(stored(gone, "near-duplicates"), F.col("doc_id") == F.col("_gone"), "left_anti")
+    """The documents without those that link to a smaller id, with all their columns."""
+    return drop_linked(docs, near_duplicates(docs, shingle, least))
