@@ -7,7 +7,8 @@ once in ten million.  Of every minimum only the low bits are kept, packed into a
 64-bit numbers.  Different minima agree in these bits by chance, which the estimate of the
 similarity corrects for: differing minima, found by counting bits, are rarer by that
 chance.  Pairs whose estimate is six standard deviations too low are dropped; all others
-are confirmed on the full sets.
+are confirmed on the full sets, after a bound on their difference has spared most of those
+just below the threshold.
 
 Defined results: a text without words, or a NULL text, has an empty set and links with
 nothing; a text with fewer words than a shingle has one shingle, the whole sequence; rows
@@ -22,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contractlens.llm.near_links import Sets, Sketch, drop_linked, link_classes
+from contractlens.llm.near_links import ParitySketch, Sets, Sketch, drop_linked, link_classes
 from contractlens.llm.words import mixed
 
 BAND = 4  # minima that must all agree
@@ -92,7 +93,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataF
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
     """
-    return link_classes(docs, shingle, least, bands, LowBits(least), F.when(F.col("n_shingles") > 0, F.lit(HASHES // BAND)).otherwise(0))
+    return link_classes(docs, shingle, least, bands, [LowBits(least), ParitySketch(least)], F.when(F.col("n_shingles") > 0, F.lit(HASHES // BAND)).otherwise(0))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataFrame:

@@ -13,7 +13,7 @@ full sets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ BLOCK_NODES = 2_000  # nodes of one group that a task compares with as many othe
 HELD_MARKS = 4_000_000  # marks that a task gathers before it sends them
 BUCKET_MARKS = 5_000_000  # marks that are matched in one group
 LEAST_BUCKETS = 256
+SKETCH_BITS = 1024
 
 
 class Sets:
@@ -89,6 +90,27 @@ class Sketch:
         raise NotImplementedError
 
 
+class ParitySketch(Sketch):
+    """Bits that tell whether an odd number of shingles falls on each place.
+
+    A shingle in only one of two sets changes one bit, so two sketches differ in no more
+    bits than the sets differ in shingles.
+    """
+
+    longs = SKETCH_BITS // 64
+
+    def __init__(self, least: int):
+        self.least = least
+
+    def of(self, sets: Sets, n: int) -> np.ndarray:
+        places = sets.doc * SKETCH_BITS + (sets.hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+        odd = np.bincount(places, minlength=n * SKETCH_BITS) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n, -1)
+
+    def may_link(self, differ, sizes):
+        return differ * (100 + self.least) <= sizes * (100 - self.least)
+
+
 #: Marks and the document of each, for the sets of a slice of documents.
 Marks = Callable[[Sets, int], tuple[np.ndarray, np.ndarray]]
 
@@ -174,8 +196,10 @@ def _likely(groups: DataFrame) -> DataFrame:
     return groups
 
 
-def _sets(docs: DataFrame, shingle: int, sketch: Sketch) -> DataFrame:
-    """The set of every row (node, text) in counted fragments, the first with the sketch."""
+def _sets(docs: DataFrame, shingle: int, sketches: Sequence[Sketch]) -> DataFrame:
+    """The set of every row (node, text) in counted fragments, the first with the sketches one after another."""
+    length = sum(sketch.longs for sketch in sketches)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             n = batch.num_rows
@@ -183,24 +207,28 @@ def _sets(docs: DataFrame, shingle: int, sketch: Sketch) -> DataFrame:
             part = (sets.hashes >> np.uint64(62)).astype(np.int64)
             sizes = np.bincount(sets.doc * COUNTED_FRAGMENTS + part, minlength=n * COUNTED_FRAGMENTS)
             first = np.tile(np.arange(COUNTED_FRAGMENTS) == 0, n)
-            bounds = np.concatenate([[0], np.cumsum(first * sketch.longs)])
+            bounds = np.concatenate([[0], np.cumsum(first * length)])
             yield batch_of(node=batch.column("node").take(pa.array(np.repeat(np.arange(n), COUNTED_FRAGMENTS))),
                            fragment=pa.array(np.tile(np.arange(COUNTED_FRAGMENTS), n), pa.int32()),
                            shingles=pa.ListArray.from_arrays(
                                pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), longs(sets.hashes)),
-                           sketch=pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sketch.of(sets, n).ravel())))
+                           sketch=pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.hstack([s.of(sets, n) for s in sketches]).ravel())))
 
     return docs.select("node", "text").mapInArrow(
         rows, "node long, fragment int, shingles array<long>, sketch array<long>")
 
 
-def _possible(pairs: DataFrame, sketches: DataFrame, sketch: Sketch) -> DataFrame:
+def _possible(pairs: DataFrame, summed: DataFrame, sketches: Sequence[Sketch]) -> DataFrame:
     """Pairs (node, other, sizes) that their sketches do not rule out."""
-    others = sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
-    bits = F.aggregate(F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(sketch.folded(a.bitwiseXOR(b)))),
-                       F.lit(0), lambda total, n: total + n)
-    return (pairs.join(sketches, "node").join(others, "other")
-            .where(sketch.may_link(bits, F.col("sizes"))).select("node", "other", "sizes"))
+    others = summed.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
+    pairs = pairs.join(summed, "node").join(others, "other")
+    start = 1
+    for sketch in sketches:
+        own, other = (F.slice(c, start, sketch.longs) for c in ("sketch", "other_sketch"))
+        bits = F.aggregate(F.zip_with(own, other, lambda a, b: F.bit_count(sketch.folded(a.bitwiseXOR(b)))),
+                           F.lit(0), lambda total, n: total + n)
+        pairs, start = pairs.where(sketch.may_link(bits, F.col("sizes"))), start + sketch.longs
+    return pairs.select("node", "other", "sizes")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
@@ -219,14 +247,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
             .select("node", "other"))
 
 
-def _compared_in_blocks(groups: DataFrame, sketches: DataFrame, sketch: Sketch) -> DataFrame:
+def _compared_in_blocks(groups: DataFrame, summed: DataFrame, sketches: Sequence[Sketch]) -> DataFrame:
     """Pairs within groups (signature, node, component, ...) that may link different components."""
     blocks = F.ceil(F.col("members") / BLOCK_NODES)
     own = F.pmod(F.xxhash64("node"), blocks)
     rows = (groups.withColumn("own", own)
             .withColumn("mate", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .withColumn("low", F.least("own", "mate")).withColumn("high", F.greatest("own", "mate"))
-            .join(sketches, "node")
+            .join(summed, "node")
             .select("signature", "low", "high", "own", "node", "component", "n_shingles", "sketch"))
 
     def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
@@ -236,8 +264,11 @@ def _compared_in_blocks(groups: DataFrame, sketches: DataFrame, sketch: Sketch)
         found = []
         for i in range(len(block) - 1):
             sizes = size[i] + size[i + 1:]
-            differ = np.bitwise_count(sketch.folded(bits[i] ^ bits[i + 1:])).sum(axis=1, dtype=np.int64)
-            may = (part[i] != part[i + 1:]) & sketch.may_link(differ, sizes)
+            may, start = part[i] != part[i + 1:], 0
+            for sketch in sketches:
+                end = start + sketch.longs
+                differ = np.bitwise_count(sketch.folded(bits[i, start:end] ^ bits[i + 1:, start:end])).sum(axis=1, dtype=np.int64)
+                may, start = may & sketch.may_link(differ, sizes), end
             if key[1] != key[2]:  # pairs inside a block are compared where the block meets itself
                 may &= own[i] != own[i + 1:]
             at = np.flatnonzero(may)
@@ -256,7 +287,7 @@ def _labelled(groups: DataFrame, labels: DataFrame | None) -> DataFrame:
     return groups.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def link_classes(docs: DataFrame, shingle: int, least: int, marks_of: Marks, sketch: Sketch, marks_each: Column,
+def link_classes(docs: DataFrame, shingle: int, least: int, marks_of: Marks, sketches: Sequence[Sketch], marks_each: Column,
                  needed: Callable[[Sets, int], np.ndarray] = lambda sets, n: np.ones(n, dtype=np.int64)) -> DataFrame:
     """The class of every document under links of ``least`` percent similarity.
 
@@ -276,8 +307,8 @@ def link_classes(docs: DataFrame, shingle: int, least: int, marks_of: Marks, ske
                .groupBy("node").agg(F.min(F.struct("doc_id", "content")).alias("row")).select("node", "row.*"))
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     texts = texts.join(readers, F.col("id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("content")))
-    sets = stored(_sets(texts, shingle, sketch), "shingle-sets")
-    sketches = sets.where("fragment = 0").select("node", "sketch")
+    sets = stored(_sets(texts, shingle, sketches), "shingle-sets")
+    summed = sets.where("fragment = 0").select("node", "sketch")
 
     links, labels = None, None
     for turn in range(LEADER_ROUNDS + 1):
@@ -292,9 +323,9 @@ def link_classes(docs: DataFrame, shingle: int, least: int, marks_of: Marks, ske
             alike = F.least("n_shingles", "leader_size") * 100 >= F.greatest("n_shingles", "leader_size") * least
             pairs = _possible(groups.where("component <> leader_component").where(alike)
                               .select(F.col("leader").alias("node"), F.col("node").alias("other"), sizes.alias("sizes"))
-                              .distinct(), sketches, sketch)
+                              .distinct(), summed, sketches)
         else:
-            pairs = _compared_in_blocks(groups, sketches, sketch)
+            pairs = _compared_in_blocks(groups, summed, sketches)
         found = stored(_linked(pairs, sets, least), "near-duplicate-links")
         links = found if links is None else links.unionByName(found)
         labels = stored(components(links), "near-duplicate-components")

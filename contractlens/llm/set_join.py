@@ -23,11 +23,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contractlens.llm.near_links import Sets, Sketch, drop_linked, link_classes
+from contractlens.llm.near_links import ParitySketch, Sets, drop_linked, link_classes
 from contractlens.llm.words import mixed
 
-SKETCH_BITS = 1024
-
 
 def size_classes(least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Upper bounds of the size classes, and the fragments that each class is cut into.
@@ -110,33 +108,12 @@ def fragments_needed(sets: Sets, n: int, least: int) -> np.ndarray:
     return needed
 
 
-class ParitySketch(Sketch):
-    """Bits that tell whether an odd number of shingles falls on each place.
-
-    A shingle in only one of two sets changes one bit, so two sketches differ in no more
-    bits than the sets differ in shingles.
-    """
-
-    longs = SKETCH_BITS // 64
-
-    def __init__(self, least: int):
-        self.least = least
-
-    def of(self, sets: Sets, n: int) -> np.ndarray:
-        places = sets.doc * SKETCH_BITS + (sets.hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-        odd = np.bincount(places, minlength=n * SKETCH_BITS) & 1
-        return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n, -1)
-
-    def may_link(self, differ, sizes):
-        return differ * (100 + self.least) <= sizes * (100 - self.least)
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 5, least: int = 80) -> DataFrame:
     """The class of every document under links of ``least`` percent similarity.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
     """
-    return link_classes(docs, shingle, least, lambda sets, n: signatures(sets, least), ParitySketch(least),
+    return link_classes(docs, shingle, least, lambda sets, n: signatures(sets, least), [ParitySketch(least)],
                         F.col("n_shingles") * ((100 - least) * 3 / (100 + least)),
                         lambda sets, n: fragments_needed(sets, n, least))
 
