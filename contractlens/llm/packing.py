@@ -32,7 +32,24 @@ from contractlens.llm.words import batch_of, slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 20_000  # pieces packed together by one task
-KNOWN_WORDS = 300_000  # words, and parts of words, whose ids a Python worker remembers
+KNOWN_WORDS = 500_000  # words, and parts of words, after which a Python worker forgets those not met since
+
+
+class Memory(dict):
+    """Ids of words or parts by text.  Those of the last ``KNOWN_WORDS`` new ones, and those in use, stay."""
+
+    def __init__(self):
+        self.older: dict[str, bytes] = {}
+
+    def missing(self, wanted: set[str]) -> set[str]:
+        """What of ``wanted`` is not known."""
+        if len(self) > KNOWN_WORDS:
+            self.older = dict(self)
+            self.clear()
+        wanted = wanted - self.keys()
+        again = wanted & self.older.keys()
+        self.update((text, self.older[text]) for text in again)
+        return wanted - again
 
 
 class WordTokenizer:
@@ -53,42 +70,53 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words, self.parts = Memory(), Memory()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > KNOWN_WORDS:
-            self.words = {}
-        if len(self.parts) > KNOWN_WORDS:
-            self.parts = {"": b""}
-        self._learn(set().union(*split) - self.words.keys())
+        self._learn(self.words.missing(set().union(*split)))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def _learn(self, new: set[str]) -> None:
-        cut, whole = [], []
+        plain, cut, whole = [], [], []
         for word in new:
-            if found := self.WORD.fullmatch(word):
-                letters, rest = found.groups()
-                cut.append((word, letters.lower() if letters.isascii() else letters, rest))
+            letters = word.rstrip(".,")  # most words end this way, if they have punctuation at all
+            if letters.isalpha():
+                found = letters, word[len(letters):]
+            elif match := self.WORD.fullmatch(word):
+                found = match.groups()
             else:
-                cut.append((word, word, ""))
                 whole.append(word)
-        parts = list({part for _, *both in cut for part in both} - self.parts.keys() - set(whole))
+                continue
+            letters, rest = found
+            if letters.isascii():
+                letters = letters.lower()
+            if rest:
+                cut.append((word, letters, rest))
+            else:
+                plain.append((word, letters))
+        needed = {letters for _, letters in plain}
+        needed.update(letters for _, letters, _ in cut)
+        needed.update(rest for *_, rest in cut)
+        parts = list(self.parts.missing(needed))
         for at in range(0, len(parts), self.TOGETHER):
             some = parts[at: at + self.TOGETHER]
             ids = np.array(self._ids([" ".join(some)])[0], dtype="<u4")
-            ends = np.flatnonzero(self.closes[ids]) + 1
+            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
             if len(ends) != len(some):  # lower-casing a letter can add a mark, which makes a part of its own
-                whole += some
+                self.parts.update(self._each(some))
                 continue
-            data, start = ids.tobytes(), 0
-            for part, end in zip(some, ends.tolist()):
-                self.parts[part], start = data[4 * start: 4 * end], end
+            data = ids.tobytes()
+            self.parts.update((part, data[start:end]) for part, start, end in zip(some, [0, *ends], ends))
+        known = self.parts
+        self.words.update((word, known[letters]) for word, letters in plain)
+        self.words.update((word, known[letters] + known[rest]) for word, letters, rest in cut)
         for at in range(0, len(whole), self.TOGETHER):
-            some = whole[at: at + self.TOGETHER]
-            self.parts.update((part, np.array(ids, dtype="<u4").tobytes()) for part, ids in zip(some, self._ids(some)))
-        self.words.update((word, self.parts[letters] + self.parts[rest]) for word, letters, rest in cut)
+            self.words.update(self._each(whole[at: at + self.TOGETHER]))
+
+    def _each(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Every text with its ids, tokenised on its own."""
+        return ((text, np.array(ids, dtype="<u4").tobytes()) for text, ids in zip(texts, self._ids(texts)))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
