@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from contractlens.llm.words import RunHasher, Words, batch_of, slices
 
 BLOCK_ITEMS = 20_000
-LEAST_PIECE = 5  # words
+PIECE = 5  # words that a piece is searched by; fewer where short items have shorter pieces
 
 
 def distance(item: np.ndarray, words: np.ndarray) -> int:
@@ -54,10 +54,10 @@ class Items:
         words = Words(table["text"].combine_chunks(), fold_case=True)
         self.ids = table["item_id"].to_pylist()
         self.words = [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-        self.budgets = [max(0, min(int(rate * len(w)), len(w) // LEAST_PIECE - 1)) for w in self.words]
+        self.budgets = [int(rate * len(w)) for w in self.words]
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         for i, (item, budget) in enumerate(zip(self.words, self.budgets)):
-            length = min(LEAST_PIECE, len(item))
+            length = min(PIECE, len(item) // (budget + 1))
             for k in range(budget + 1 if length else 0):
                 at = k * len(item) // (budget + 1)
                 hashed = int(RunHasher(item[at: at + length]).grams(length)[0])

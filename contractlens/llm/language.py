@@ -10,12 +10,12 @@ when nothing was learned; ties go to the language that sorts first.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from contractlens.llm.words import batch_of, slices
 EXAMPLES = 250  # training documents for each language
 LONGEST = 4
 KNOWN_WORDS = 200_000  # unseen words whose scores a task remembers
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def _grams(word: str, n: int) -> list[str]:

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> pa.Table:
+MOST_BYTES = 100_000_000  # of text for each label
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int, most_bytes: int = MOST_BYTES) -> pa.Table:
     """Whole texts of up to ``per_label`` documents for each value of ``label``.
 
-    The documents are those with the smallest hashes of their id.  The result has
-    text and label and is small enough for the caller: its rows are bounded by
-    ``per_label`` times the number of labels.
+    The documents are those with the smallest hashes of their id, and no more than
+    ``most_bytes`` of text for each label.  The result has text and label; its size is
+    bounded by these two and the number of labels.
     """
-    first = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col(label).alias("label")).withColumnRenamed("label", label)
-              .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_label)
-              .select("doc_id", F.col(label).alias("label")))
-    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "label").toArrow())
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
+    chosen = known.limit(0)
+    for value, in known.select("label").distinct().collect():
+        # An ordered limit keeps the first rows of every partition, so no task sorts all rows of a label.
+        chosen = chosen.unionByName(known.where(F.col("label") == value).orderBy(*order).limit(per_label))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    before = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return (texts.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < most_bytes)
+            .orderBy(*order).select("text", "label").toArrow())
 
 
 def fold(folds: int) -> Column:
