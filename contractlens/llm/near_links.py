@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.llm.components import components
@@ -182,17 +182,22 @@ def _shared_marks(docs: DataFrame, shingle: int, marks_of: Marks, buckets: int)
             .groupBy("bucket").applyInArrow(meet, "signature long, short long"))
 
 
+def _with_members(groups: DataFrame) -> DataFrame:
+    """Add the number of members of every group (signature, ...), without groups of one."""
+    met = groups.groupBy("signature").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return stored(groups.join(met, "signature"), "shared-marks")
+
+
 def _likely(groups: DataFrame) -> DataFrame:
     """Groups (signature, node, needed, ...) without the nodes that share too few marks with all others together.
 
     Strangers often share one mark, by a common phrase, and linked documents many.  What
-    is left out makes other groups smaller, so this runs twice.
+    is left out makes other groups smaller, so this runs twice.  A node has a bounded
+    number of marks, hence the window.
     """
     for _ in range(2):
-        enough = groups.groupBy("node").agg(F.count(F.lit(1)).alias("shared"), F.min("needed").alias("least")).where("shared >= least")
-        groups = groups.join(enough.select("node"), "node")
-        met = groups.groupBy("signature").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-        groups = stored(groups.drop("members").join(met, "signature"), "shared-marks")
+        shared = F.count(F.lit(1)).over(Window.partitionBy("node"))
+        groups = _with_members(groups.drop("members").withColumn("shared", shared).where("shared >= needed").drop("shared"))
     return groups
 
 
@@ -288,19 +293,20 @@ def _labelled(groups: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def link_classes(docs: DataFrame, shingle: int, least: int, marks_of: Marks, sketches: Sequence[Sketch], marks_each: Column,
-                 needed: Callable[[Sets, int], np.ndarray] = lambda sets, n: np.ones(n, dtype=np.int64)) -> DataFrame:
+                 needed: Callable[[Sets, int], np.ndarray] | None = None) -> DataFrame:
     """The class of every document under links of ``least`` percent similarity.
 
     ``marks_each`` estimates the marks of a document from ``n_shingles``, which sets how
     many groups match them; ``needed`` gives how many marks a document must share to be
-    linked.  Returns doc_id, n_shingles and component_id, the smallest doc_id that links
+    linked, by default one.  Returns doc_id, n_shingles and component_id, the smallest doc_id that links
     lead to.
     """
-    nodes = stored(_nodes(docs, shingle, needed), "shingle-nodes")
+    nodes = stored(_nodes(docs, shingle, needed or (lambda sets, n: np.ones(n, dtype=np.int64))), "shingle-nodes")
     expected = nodes.agg(F.coalesce(F.sum(marks_each), F.lit(0)).cast("long")).first()[0]
     groups = _shared_marks(docs, shingle, marks_of, LEAST_BUCKETS + expected // BUCKET_MARKS)
     known = nodes.where("n_shingles > 0").select("node", "n_shingles", "needed", F.shiftrightunsigned("node", 24).alias("short")).distinct()
-    groups = _likely(stored(groups.join(known, "short").drop("short"), "shared-marks"))
+    groups = stored(groups.join(known, "short").drop("short"), "shared-marks")
+    groups = _likely(groups) if needed else _with_members(groups)
 
     # A set is read from one row that has it, found by id and text, since ids may repeat.
     readers = (nodes.join(groups.select("node").distinct(), "node", "left_semi")
