@@ -32,6 +32,7 @@ from contractlens.llm.words import batch_of, slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 20_000  # pieces packed together by one task
+TEXT_BYTES = 6 << 20  # of text tokenised at once; repeated words are looked up together
 KNOWN_WORDS = 500_000  # words, and parts of words, after which a Python worker forgets those not met since
 
 
@@ -138,7 +139,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
         if tokenizer not in _tokenizers:
             _tokenizers[tokenizer] = WordTokenizer(definition)
         encode = _tokenizers[tokenizer].encode
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_BYTES):
             rows = []
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(texts)):
