@@ -16,6 +16,7 @@ any others; no input gives no output.  Other columns are not looked at.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -23,7 +24,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,92 +33,76 @@ from contractlens.llm.words import batch_of, slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 20_000  # pieces packed together by one task
-TEXT_BYTES = 6 << 20  # of text tokenised at once; repeated words are looked up together
-KNOWN_WORDS = 500_000  # words, and parts of words, after which a Python worker forgets those not met since
-
-
-class Memory(dict):
-    """Ids of words or parts by text.  Those of the last ``KNOWN_WORDS`` new ones, and those in use, stay."""
-
-    def __init__(self):
-        self.older: dict[str, bytes] = {}
-
-    def missing(self, wanted: set[str]) -> set[str]:
-        """What of ``wanted`` is not known."""
-        if len(self) > KNOWN_WORDS:
-            self.older = dict(self)
-            self.clear()
-        wanted = wanted - self.keys()
-        again = wanted & self.older.keys()
-        self.update((text, self.older[text]) for text in again)
-        return wanted - again
+TEXT_BYTES = 8 << 20  # of text tokenised at once; repeated words are looked up together
+KNOWN_PARTS = 500_000  # parts of words after which a Python worker forgets those that the last texts lack
 
 
 class WordTokenizer:
-    """Token ids of whole texts, as little-endian unsigned 32-bit integers.
+    """Token ids of whole texts.
 
     The vocabulary never joins characters across white space, nor letters with
-    punctuation.  So ids are looked up word by word, a new word is cut into its
-    letters and the punctuation behind them, and only parts that the worker has
-    not met before are tokenised, many at a time.
+    punctuation.  So ids are looked up for every different word at once, a word is
+    cut into its letters and the punctuation behind them, and only parts that the
+    worker does not remember are tokenised, many at a time.  Words and ids stay in
+    Arrow arrays, which take a small part of the memory of Python objects.
     """
 
-    WORD = regex.compile(r"(\p{L}+)([^\s\p{L}\p{N}\p{M}]*)")
-    TOGETHER = 10_000  # parts or words given to the tokenizer at once
+    # Lower-casing the letter İ adds a mark, which joins the punctuation behind it.
+    WORD = r"^(?P<letters>[^\PLİ]+)(?P<rest>[[:punct:]]*)$"
+    PART = r"^([^\PLİ]+|[[:punct:]]+)$"  # what the vocabulary ends with one closing token
+    TOGETHER = 10_000  # parts given to the tokenizer at once
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps the cores busy; threads only take memory
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words, self.parts = Memory(), Memory()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(self.words.missing(set().union(*split)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _learn(self, new: set[str]) -> None:
-        plain, cut, whole = [], [], []
-        for word in new:
-            letters = word.rstrip(".,")  # most words end this way, if they have punctuation at all
-            if letters.isalpha():
-                found = letters, word[len(letters):]
-            elif match := self.WORD.fullmatch(word):
-                found = match.groups()
-            else:
-                whole.append(word)
-                continue
-            letters, rest = found
-            if letters.isascii():
-                letters = letters.lower()
-            if rest:
-                cut.append((word, letters, rest))
-            else:
-                plain.append((word, letters))
-        needed = {letters for _, letters in plain}
-        needed.update(letters for _, letters, _ in cut)
-        needed.update(rest for *_, rest in cut)
-        parts = list(self.parts.missing(needed))
-        for at in range(0, len(parts), self.TOGETHER):
-            some = parts[at: at + self.TOGETHER]
-            ids = np.array(self._ids([" ".join(some)])[0], dtype="<u4")
-            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
-            if len(ends) != len(some):  # lower-casing a letter can add a mark, which makes a part of its own
-                self.parts.update(self._each(some))
-                continue
-            data = ids.tobytes()
-            self.parts.update((part, data[start:end]) for part, start, end in zip(some, [0, *ends], ends))
-        known = self.parts
-        self.words.update((word, known[letters]) for word, letters in plain)
-        self.words.update((word, known[letters] + known[rest]) for word, letters, rest in cut)
-        for at in range(0, len(whole), self.TOGETHER):
-            self.words.update(self._each(whole[at: at + self.TOGETHER]))
-
-    def _each(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Every text with its ids, tokenised on its own."""
-        return ((text, np.array(ids, dtype="<u4").tobytes()) for text, ids in zip(texts, self._ids(texts)))
+        self.parts, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the bounds of each text in it."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
+        words = split.flatten().dictionary_encode()
+        ids = self._words(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Ids of each word: those of its letters, then those of the rest."""
+        words = pc.utf8_normalize(words, "NFC")  # which parts some letters from their marks
+        letters, rest = pc.extract_regex(words, self.WORD).flatten()
+        letters = pc.coalesce(pc.ascii_lower(letters), words)  # words of another form stay whole
+        parts = pa.concat_arrays([letters, pc.fill_null(rest, "")]).dictionary_encode()
+        pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids = self._known(parts.dictionary).take(pa.array(pairs))
+        return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[::2]), ids.values)
+
+    def _known(self, parts: pa.Array) -> pa.Array:
+        """Ids of each part; new ones are tokenised and remembered."""
+        new = parts.filter(pc.invert(pc.is_in(parts, self.parts)))
+        regular = pc.match_substring_regex(new, self.PART)
+        plain, other = new.filter(regular), new.filter(pc.invert(regular))
+        found = [self._joined(plain[at: at + self.TOGETHER].to_pylist()) for at in range(0, len(plain), self.TOGETHER)]
+        found += [self._each(other[at: at + self.TOGETHER].to_pylist()) for at in range(0, len(other), self.TOGETHER)]
+        self.parts = pa.concat_arrays([self.parts, plain, other])
+        self.ids = pa.concat_arrays([self.ids, *found])
+        ids = self.ids.take(pc.index_in(parts, self.parts))
+        if len(self.parts) > KNOWN_PARTS:
+            self.parts, self.ids = parts, ids
+        return ids
+
+    def _joined(self, parts: list[str]) -> pa.Array:
+        """Ids of parts that have one closing token each, tokenised as one text."""
+        ids = np.array(self._ids([" ".join(parts)])[0], dtype=np.uint32)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(parts):  # the tokenizer takes a letter for something else
+            return self._each(parts)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+
+    def _each(self, texts: list[str]) -> pa.Array:
+        """Ids of texts that are tokenised on their own."""
+        return pa.array(self._ids(texts), pa.list_(pa.uint32()))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -141,9 +126,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
         encode = _tokenizers[tokenizer].encode
         for batch in slices(batches, most=TEXT_BYTES):
             rows = []
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(texts)):
-                ids += end
+            tokens, bounds = encode(batch.column("text"))
+            for doc, first, last in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
+                ids = tokens[first:last].astype("<u4").tobytes() + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at: at + 4 * capacity]
                     rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -151,6 +136,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
             yield batch_of(doc_id=pa.array(doc, pa.int64()), piece=pa.array(piece, pa.int32()),
                            start=pa.array(start, pa.int64()), length=pa.array(length, pa.int64()),
                            ids_crc32=pa.array(crc, pa.int64()))
+            pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECES)
 

@@ -138,6 +138,19 @@ def test_packing_round_trip(docs, odd):
     assert packing.token_pieces(odd, VOCABULARY, 1 << 20).count() == odd.count()
 
 
+def test_letters_that_part_from_their_marks():
+    """Lower case and normal form can turn one letter into a letter and a mark."""
+    with open(VOCABULARY, encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    # Texts made up for the test.
+    texts = ["\u0130! x\u0130, I.", "\u0958! \u0958\u0915", None, "It's a<|endoftext|>b 12,5\t\u00a0end.", ""]
+    whole = Tokenizer.from_file(VOCABULARY)
+    for _ in range(2):  # the second time from memory
+        ids, bounds = words.encode(pa.array(texts))
+        found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+        assert found == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_binds(rule):
     lengths = np.random.default_rng(0).integers(1, 60, 500)
