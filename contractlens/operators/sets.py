@@ -49,13 +49,14 @@ def multiset_diff(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = No
     return surplus.select(side, *cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
-def table_diff(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+def table_diff(a: DataFrame, b: DataFrame, keys: Sequence[str], null_keys: bool = True) -> DataFrame:
     """Cell-level differences of two tables aligned on ``keys``.
 
     One row per differing cell: the key values, the column name and both
     values as text; a key present on one side only is reported with
     ``column_name`` NULL.  Equal tables give no rows.  Keys should be unique
-    on each side.
+    on each side.  Without ``null_keys`` a NULL key has no match; tables that are
+    already grouped by their keys are then joined without another shuffle.
     """
     keys = list(keys)
     shared = [c for c in a.columns if c in b.columns and c not in keys]
@@ -63,7 +64,8 @@ def table_diff(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
                     *[F.col(c).alias(f"_a_{c}") for c in shared])
     right = b.select(*[F.col(k).alias(f"_kb_{k}") for k in keys], F.lit(True).alias("_in_b"),
                      *[F.col(c).alias(f"_b_{c}") for c in shared])
-    on = [F.col(f"_ka_{k}").eqNullSafe(F.col(f"_kb_{k}")) for k in keys]
+    on = [F.col(f"_ka_{k}").eqNullSafe(F.col(f"_kb_{k}")) if null_keys else F.col(f"_ka_{k}") == F.col(f"_kb_{k}")
+          for k in keys]
     joined = left.join(right, on, "full_outer").select(
         *[F.coalesce(F.col(f"_ka_{k}"), F.col(f"_kb_{k}")).alias(k) for k in keys], "_in_a", "_in_b",
         *[f"_a_{c}" for c in shared], *[f"_b_{c}" for c in shared])
@@ -81,13 +83,13 @@ def table_diff(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     return joined.select(*keys, F.explode(found).alias("_d")).select(*keys, "_d.*")
 
 
-def field_changes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def field_changes(left: DataFrame, right: DataFrame, key: str, null_keys: bool = True) -> DataFrame:
     """Every field that differs between two versions of a table with unique keys.
 
     Keys in one version only give a single row, 'left_only' or 'right_only', with an
-    empty column name and no values.
+    empty column name and no values.  For ``null_keys`` see ``table_diff``.
     """
-    cells = table_diff(left, right, [key])
+    cells = table_diff(left, right, [key], null_keys)
     gone = F.col("column_name").isNull()
     change = (F.when(~gone, F.lit("changed")).when(F.col("value_a").isNotNull(), F.lit("left_only"))
               .otherwise(F.lit("right_only")))

@@ -99,7 +99,7 @@ def run_table_diff(spark: SparkSession, root: str) -> DataFrame:
     after = merged_contracts(spark, root, folder)
     ties = [c for c in CONTRACT_COLUMNS if c != "co_contractid"]
     left, right = (latest_rows(df, "co_contractid", ties) for df in (t.contract, after))
-    fields = write_table(sets.field_changes(left, right, "co_contractid"), f"{folder}/fields")
+    fields = write_table(sets.field_changes(left, right, "co_contractid", null_keys=False), f"{folder}/fields")
     write_table(sets.match_report(t.contract, after, fields), f"{folder}/report")
     return fields
 

@@ -166,6 +166,17 @@ def test_field_changes_mirror_when_tables_swap(spark):
     assert sets.match_report(a, b, sets.field_changes(a, b, "k")).first()[2:] == (True, True, False)
 
 
+def test_grouped_tables_are_compared_without_another_shuffle(spark):
+    a = spark.createDataFrame([("1", "x", T1), ("1", "y", T2), ("2", None, None), (None, "n", T1)],
+                              "k string, v string, updated_at timestamp_ntz")
+    b = spark.createDataFrame([("1", "y", T2), ("2", "z", None), (None, "m", T1)], a.schema)
+    left, right = (mart_module.latest_rows(df, "k", ["v"]) for df in (a, b))
+    found = sets.field_changes(left, right, "k", null_keys=False)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert rows(found) == rows(sets.field_changes(left, right, "k")) == [("2", "changed", "v", None, "z")]
+
+
 def test_purged_records_stay_gone(spark, dims, contracts):
     changes = spark.createDataFrame([change_row(change_seq=1, co_contractid="d", op="upsert", received_at=T1),
                                      change_row(change_seq=2, co_contractid="a", op="upsert", received_at=T1)], CONTRACT_CHANGES)
