@@ -92,16 +92,20 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(contract: DataFrame, latest: DataFrame, as_of) -> DataFrame:
+def apply_changes(contract: DataFrame, latest: DataFrame, as_of, groups: int | None = None) -> DataFrame:
     """Apply one change per id to the contract rows; see ``contract_upsert``.
 
     One full outer join on the id does all of it: matched rows are updated or
     deleted, unmatched contract rows pass, and unmatched upserts become new
     rows.  Rows with a NULL id never match and are kept apart from the join.
+    Contracts stored in ``groups`` groups by id stay as they lie: the changes are
+    dealt to them, and the result lies in the same groups.
     """
     stamp = ntz(as_of)
     change = latest.select(F.col(ID).alias("_cid"), F.col("op").alias("_op"),
                            *[F.col(c).alias(f"_new_{c}") for c in CONTRACT_BUSINESS_COLUMNS])
+    if groups:
+        change = change.repartition(groups, "_cid")
     keyed = contract.where(F.col(ID).isNotNull()).withColumn("_present", F.lit(True))
     joined = keyed.join(change, keyed[ID] == change["_cid"], "full_outer").where(
         F.coalesce(F.col("_op"), F.lit("")) != "delete")
@@ -120,7 +124,7 @@ def apply_changes(contract: DataFrame, latest: DataFrame, as_of) -> DataFrame:
     return merged.unionByName(untouched).select(*CONTRACT_COLUMNS)
 
 
-def contract_upsert(contract: DataFrame, changes: DataFrame, as_of) -> DataFrame:
+def contract_upsert(contract: DataFrame, changes: DataFrame, as_of, groups: int | None = None) -> DataFrame:
     """Merge the change feed into the contract table.
 
     Per id only the latest change applies.  A delete removes every row with
@@ -128,8 +132,9 @@ def contract_upsert(contract: DataFrame, changes: DataFrame, as_of) -> DataFrame
     and moves ``updated_at`` to ``as_of`` only when a value really changed
     (NULL equals NULL).  An upsert for an unknown id adds one row.  Rows
     without a change, NULL ids and repeated rows included, pass unchanged.
+    ``groups`` is the number of groups by id that ``contract`` is stored in, if any.
     """
-    return apply_changes(contract, latest_changes(changes), as_of)
+    return apply_changes(contract, latest_changes(changes), as_of, groups)
 
 
 def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -174,15 +179,18 @@ INGEST_SCHEMA = StructType(list(CONTRACT.fields) + [StructField("signed_year", I
 QUARANTINE_SCHEMA = StructType(list(CONTRACT.fields) + [StructField("reason", StringType())])
 
 
-def split_for_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_for_ingest(raw: DataFrame, groups: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(clean rows with ``signed_year``, quarantined rows with a reason).
 
     Rows without an id are quarantined; exact repeats among the rest (NULL
-    equal to NULL) are kept once; nothing else is judged or changed.
+    equal to NULL) are kept once; nothing else is judged or changed.  With ``groups``
+    the clean rows are dealt by id, where repeats meet as well, to be stored so.
     """
     quarantine = raw.where(F.col(ID).isNull()).withColumn("reason", F.lit("missing id"))
-    clean = raw.where(F.col(ID).isNotNull()).dropDuplicates().withColumn(
-        "signed_year", F.year("co_datesigned").cast("int"))
+    keyed = raw.where(F.col(ID).isNotNull())
+    if groups:
+        keyed = keyed.repartition(groups, ID)
+    clean = keyed.dropDuplicates().withColumn("signed_year", F.year("co_datesigned").cast("int"))
     return clean, quarantine
 
 

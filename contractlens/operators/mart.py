@@ -53,10 +53,14 @@ def without_deleted(df: DataFrame, key: str, scopes: DataFrame) -> DataFrame:
     return joined.where(F.col("deleted_at").isNull()).drop("_record", "deleted_at")
 
 
-def current_contracts(contract: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The row that counts for each contract id that is not soft-deleted, with its tenant."""
+def current_contracts(contract: DataFrame, metadata: DataFrame, groups: int | None = None) -> DataFrame:
+    """The row that counts for each contract id that is not soft-deleted, with its tenant.
+
+    Contracts stored in ``groups`` groups by id are not shuffled.
+    """
     chosen = latest_rows(contract, ID, [c for c in CONTRACT_COLUMNS if c != ID])
-    return without_deleted(chosen, ID, record_scopes(metadata, "contract"))
+    scopes = record_scopes(metadata, "contract")
+    return without_deleted(chosen, ID, scopes.repartition(groups, "_record") if groups else scopes)
 
 
 def current_customers(customer: DataFrame, country: DataFrame) -> DataFrame:

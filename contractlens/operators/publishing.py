@@ -52,6 +52,29 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+GROUP_ROWS = 200_000  # rows in a group of ``write_grouped``
+
+
+def key_groups(df: DataFrame) -> int:
+    """Number of groups for a table of as many rows as ``df``, so that no task handles much of it."""
+    return max(1, -(-df.count() // GROUP_ROWS))
+
+
+def write_grouped(df: DataFrame, path: str, key: str, groups: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` into a new folder in ``groups`` groups by ``key`` and return it read back.
+
+    The table is registered in the session catalog, from which Spark knows the groups: a
+    later join or aggregate by ``key`` reads them as they lie and shuffles none of the rows.
+    Rows that were dealt by ``repartition(groups, key)`` give one file a group.
+    """
+    name = f"grouped_{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").option("path", path).bucketBy(groups, key)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 # -- latest rows of a stream ------------------------------------------------------
 #
 # A stream publishes, batch by batch, the rows that changed.  Batches lie in the folder

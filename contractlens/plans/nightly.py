@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contractlens.operators import maintenance as mt
 from contractlens.operators.mart import MART_COLUMNS, Dimensions, contract_mart, current_contracts
-from contractlens.operators.publishing import latest_run, new_run, record_run, write_table
+from contractlens.operators.publishing import key_groups, latest_run, new_run, record_run, write_grouped, write_table
 from contractlens.sources.schemas import CONTRACT_COLUMNS, SUM_AMOUNT, SUM_OF_SUMS
 
 VALUE = "total_value"
@@ -26,18 +26,20 @@ def nightly_build(contract: DataFrame, changes: DataFrame, dims: Dimensions, as_
 
     Every run writes into a folder of its own and is recorded once all its tables are
     complete.  Readers therefore see the tables of one finished run, and a run that was
-    stopped is simply started again.
+    stopped is simply started again.  The contracts are dealt by id once; the clean
+    table and the snapshot keep that grouping, so merging the changes and choosing the
+    current rows do not shuffle them again.
     """
     spark = contract.sparkSession
     run, number = new_run(), latest_run(spark, store)[1] + 1
     folder = f"{store}/{run}"
-    clean, lost = mt.split_for_ingest(contract)
+    groups = key_groups(contract)
+    clean, lost = mt.split_for_ingest(contract, groups)
     tables = {"quarantine": write_table(lost, f"{folder}/quarantine")}
-    clean.write.partitionBy("signed_year").parquet(f"{folder}/clean")
-    tables["clean"] = spark.read.schema(mt.INGEST_SCHEMA).parquet(f"{folder}/clean")
-    merged = mt.contract_upsert(tables["clean"].select(*CONTRACT_COLUMNS), changes, as_of)
-    tables["snapshot"] = mt.write_snapshot(merged, f"{folder}/snapshot")
-    current = write_table(current_contracts(tables["snapshot"], dims.metadata), f"{folder}/current")
+    tables["clean"] = write_grouped(clean, f"{folder}/clean", mt.ID, groups, ("signed_year",))
+    merged = mt.contract_upsert(tables["clean"].select(*CONTRACT_COLUMNS), changes, as_of, groups)
+    tables["snapshot"] = write_grouped(merged, f"{folder}/snapshot", mt.ID, groups)
+    current = write_table(current_contracts(tables["snapshot"], dims.metadata, groups), f"{folder}/current")
     mart = tables["mart"] = write_table(contract_mart(current, dims).select(*MART_COLUMNS), f"{folder}/mart")
     for name, rows, keys in (("status_totals", mart.where("co_amount > 0"), ("co_contractmanager", "co_status")),
                              ("customer_years", mart, ("customer_name", "signed_year")),

@@ -9,6 +9,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from contractlens.operators import maintenance as mt
 from contractlens.operators import mart as mart_module
 from contractlens.operators import sets
 from contractlens.operators.common import skew_split_join
@@ -24,7 +25,7 @@ from contractlens.plans import nightly
 from contractlens.plans.figures import country_figures, customer_figures, status_figures, write_figures
 from contractlens.plans.reports import country_report, customer_report, status_report
 from contractlens.sources.schemas import (
-    CONTRACT, CONTRACT_CHANGES, COUNTRY, COUNTRY_COORDS, CUSTOMER_MASTER, EMPLOYEE, LINEITEM, PART, RECORD_METADATA, REGION_LOOKUP,
+    CONTRACT, CONTRACT_CHANGES, CONTRACT_COLUMNS, COUNTRY, COUNTRY_COORDS, CUSTOMER_MASTER, EMPLOYEE, LINEITEM, PART, RECORD_METADATA, REGION_LOOKUP,
 )
 from contractlens.sources.typed import declared_rows
 from tests.helpers import rows_of_spark
@@ -204,6 +205,35 @@ def test_nightly_build_restarts(spark, dims, contracts, monkeypatch):
     assert nightly.read_nightly(spark, store, "mart").count() == 5
 
 
+def test_nightly_build_deals_contracts_once(spark, dims, contracts, monkeypatch):
+    changes = spark.createDataFrame([change_row(change_seq=1, co_contractid="n", op="upsert", received_at=T1),
+                                     change_row(change_seq=2, co_contractid="b", op="delete", received_at=T1)], CONTRACT_CHANGES)
+    written = {}
+
+    def spy(write):
+        def wrapped(df, path, *more):
+            written[path.rsplit("/", 1)[1]] = df
+            return write(df, path, *more)
+        return wrapped
+    monkeypatch.setattr(nightly, "key_groups", lambda df: 3)
+    for name in ("write_grouped", "write_table"):
+        monkeypatch.setattr(nightly, name, spy(getattr(nightly, name)))
+    twice = contracts.unionByName(contracts)
+    store = f"{fresh('nightly')}/store"
+    nightly.nightly_build(twice, changes, dims, AS_OF, store)
+
+    def shuffles(name):
+        return written[name]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(co_contractid#")
+    # The merge shuffles the changes only.
+    assert (shuffles("snapshot"), shuffles("current")) == (1, 0)
+    clean = contracts.where("co_contractid IS NOT NULL")
+    merged = mt.contract_upsert(clean, changes, AS_OF)
+    assert rows(nightly.read_nightly(spark, store, "clean"), *CONTRACT_COLUMNS) == rows(clean)
+    assert rows(nightly.read_nightly(spark, store, "snapshot")) == rows(merged)
+    current = mart_module.current_contracts(merged, dims.metadata)
+    assert rows(nightly.read_nightly(spark, store, "current")) == rows(current)
+
+
 def test_last_signing_drops_fractions(spark):
     stats = spark.createDataFrame([("a", 1, D(5), 5.0, dt.datetime(2026, 6, 30, 9, 5, 0, 900000), True), ("b", 1, D(5), 5.0, None, False)],
                                   "co_contractmanager string, total_contracts long, total_value decimal(20,0), avg_value double, "
